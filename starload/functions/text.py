@@ -7,12 +7,18 @@ UDF.  Callers apply it to distinct names only, never to fact-sized columns.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers; ship the module with them
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _FOOTNOTE = re.compile(r"\[[^\[\]]*\]\s*$")
 _SPACES = re.compile(r"\s+")
 

@@ -132,13 +132,15 @@ def build_fact(
     locations: DataFrame,
     schools: DataFrame,
     sports: DataFrame,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Join every long score row to its year, location, school and sport rows (inner, plain equality).
 
     The location and school rows of one name are paired on the dimension side
     first, so the fact side is joined once per dimension kind.  Each dimension side
     is broadcast when its row count is small, so the long rows are not shuffled;
-    the whole join chain then runs in one pipelined stage.
+    the whole join chain then runs in one pipelined stage.  ``carry`` names further
+    columns of ``long`` to keep.
     """
     loc = locations.select(
         "location_key",
@@ -161,4 +163,5 @@ def build_fact(
         "date_key", "location_key", "sport_key", "school_key",
         long["year"], long["school_name"], "location_conference", "location_type", "school_conference", "school_type",
         long["gender"], long["sport"], "contact_sport", long["num_athletes"], long["academic_score"],
+        *[long[c] for c in carry],
     )

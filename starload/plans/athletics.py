@@ -202,14 +202,15 @@ def star_inputs(spark: SparkSession, folder: str, long: DataFrame | None = None)
     )
 
 
-def build_star(inputs: StarInputs) -> dims.Star:
+def build_star(inputs: StarInputs, carry: tuple[str, ...] | list[str] = ()) -> dims.Star:
     """The four keyed dimensions and the fact rows.
 
     The directory (parsed once from the pages) and the distinct members of the
     score rows are materialised in the checkpoint folder: each is read by several
     dimensions and by the size checks that decide broadcasting, and the members
     are computed from the score rows with a partial aggregation before the shuffle.
-    The fact rows are then one pass over the score rows.
+    The fact rows are then one pass over the score rows; ``carry`` names further
+    columns of the score rows to keep on them.
     """
     directory = materialize(inputs.directory)
     members = materialize(inputs.long.select("year", "school_name", "gender", "sport").distinct())
@@ -217,7 +218,7 @@ def build_star(inputs: StarInputs) -> dims.Star:
     location = dims.location_dim(directory)
     school = dims.school_dim(members.select("school_name"), directory)
     sport = dims.sport_dim(members.select("gender", "sport"), inputs.lookup)
-    fact_rows = dims.build_fact(inputs.long, date, location, school, sport)
+    fact_rows = dims.build_fact(inputs.long, date, location, school, sport, carry)
     return dims.Star(date, location, school, sport, fact_rows)
 
 

@@ -17,16 +17,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` or from the SparkContext.  Jobs keep
     their intermediate tables and stream progress there, so the folder must be on
-    storage that every executor and the driver can reach.
+    storage that every executor and the driver can reach.  When the session names
+    none, a ``_checkpoints`` folder inside the catalog's warehouse folder (shared
+    storage as well) is set as the session's checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "No checkpoint folder is set; set spark.checkpoint.dir to a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running a load."
-        )
     return folder.rstrip("/")
 
 

@@ -7,12 +7,18 @@ across page partitions and no page passes through the driver.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Functions of this module run in Python workers; ship the module with them
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELLS_SCHEMA = "page_id bigint, row_index int, cells array<string>"
 
 
