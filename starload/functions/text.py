@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Functions of this module run in Python workers; ship the module with them
 # so executors need no installed copy of the package.
@@ -32,7 +33,7 @@ def normalize_name_text(name: str | None) -> str | None:
     return _SPACES.sub(" ", text).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_name(names: pd.Series) -> pd.Series:
     return names.map(normalize_name_text, na_action="ignore")
 
