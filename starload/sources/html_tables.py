@@ -163,6 +163,8 @@ def html_table_rows(pages: DataFrame, html_col: str = "html", id_col: str = "pag
                     ids.append(page_id)
                     idx.append(i)
                     cells.append(row)
+            if not ids:
+                continue
             yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"), "row_index": pd.Series(idx, dtype="int32"), "cells": cells})
 
     return pages.select(pages[id_col].cast("bigint").alias(id_col), html_col).mapInPandas(parse, CELLS_SCHEMA)
