@@ -81,6 +81,10 @@ def append_new(
     example, need not be stored).
     """
     spark = incoming.sparkSession
+    if existing is None:
+        # Another session (a stream's batch, another job) may have appended since
+        # this session listed the table's files.
+        spark.catalog.refreshTable(table)
     target = existing if existing is not None else spark.table(table)
     candidates = first_per_key(incoming, keys, dedupe_order) if dedupe_order else incoming
     if columns:

@@ -80,19 +80,19 @@ def merge_into(
     touched = [r[0] for r in staged.select(BUCKET_COL).distinct().collect()]
     if not touched:
         return 0
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous_mode = spark.conf.get(writer_conf, "static")
-    try:
-        spark.conf.set(writer_conf, "dynamic")
-        if _exists(spark, path):
-            current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
-            kept = new_records(staged.select(*keys), current, keys)
-            merged = materialize(kept.unionByName(staged))
-        else:
-            merged = staged
-        merged.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    finally:
-        spark.conf.set(writer_conf, previous_mode)
+    if _exists(spark, path):
+        current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
+        kept = new_records(staged.select(*keys), current, keys)
+        merged = materialize(kept.unionByName(staged))
+    else:
+        merged = staged
+    (
+        merged.repartition(BUCKET_COL)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL)
+        .parquet(path)
+    )
     return staged.count()
 
 

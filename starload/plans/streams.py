@@ -45,6 +45,7 @@ def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, s
         lambda b: delivered_long(b.dropDuplicates(LINE_KEY)),
         name, A.TEAM_YEAR_KEY, DELIVERY_ORDER, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
     )
+    spark.catalog.refreshTable(name)
     return spark.table(name).where(F.col("file_name").isNotNull()).select(*LONG_COLUMNS)
 
 

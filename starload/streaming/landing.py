@@ -131,13 +131,8 @@ def stream_file_counts(
     files_path, totals_path = f"{path}/files", f"{path}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(conf, "static")
-        try:
-            spark.conf.set(conf, "dynamic")
-            per_file(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(files_path)
-        finally:
-            spark.conf.set(conf, previous)
+        rows = per_file(batch).withColumn("batch_id", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(files_path)
         materialize(totals(spark.read.parquet(files_path))).write.mode("overwrite").parquet(totals_path)
 
     run_file_stream(spark, landing, schema, handle, checkpoint, files_per_batch)
