@@ -45,6 +45,9 @@ DIRECTORY_COLUMNS = ("school_name", "school_conference", "school_type")
 # The directory list is the second table of a directory page.
 DIRECTORY_TABLE_INDEX = 1
 
+# Academic scores run from 0 to 1000; a value outside that range is a recording error.
+SCORE_RANGE = (0, 1000)
+
 TEAM_KEY = ["school_name", "gender", "sport"]
 TEAM_YEAR_KEY = ["school_name", "gender", "sport", "year"]
 

@@ -47,9 +47,9 @@ def score_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     return A.team_long(spark, folder).groupBy("year").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        count_if(s.isNotNull() & s.between(0, 1000)).alias("scored"),
+        count_if(s.isNotNull() & s.between(*A.SCORE_RANGE)).alias("scored"),
         count_if(s.isNull()).alias("missing_score"),
-        count_if(s.isNotNull() & ((s < 0) | (s > 1000))).alias("out_of_range"),
+        count_if(s.isNotNull() & ~s.between(*A.SCORE_RANGE)).alias("out_of_range"),
         count_if(a.isNull()).alias("missing_athletes"),
         count_if(a == 0).alias("zero_athletes"),
     )
@@ -148,7 +148,7 @@ def quarantine_reasons(wide: DataFrame) -> F.Column:
     athletes_bad = None
     for y in A.YEARS:
         s, a = F.col(f"score_{y}"), F.col(f"athletes_{y}")
-        sb = F.coalesce((s < 0) | (s > 1000), F.lit(False))
+        sb = F.coalesce(~s.between(*A.SCORE_RANGE), F.lit(False))
         ab = F.coalesce(a < 0, F.lit(False))
         score_bad = sb if score_bad is None else score_bad | sb
         athletes_bad = ab if athletes_bad is None else athletes_bad | ab
