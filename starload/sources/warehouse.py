@@ -101,10 +101,22 @@ def read_table(
     columns: Sequence[str] | None = None,
     jdbc: Mapping | None = None,
 ) -> DataFrame:
-    """Scan a whole warehouse table, optionally only some of its columns."""
+    """Scan a whole warehouse table, optionally only some of its columns.
+
+    With ``jdbc`` (``url``, ``properties`` and, for a large table, ``partition_column``
+    with ``lower``, ``upper`` and ``partitions``) the table is read over JDBC; a
+    partition column splits the scan into that many range queries run in parallel
+    tasks (rows outside the bounds go to the first and last ranges, so none is lost).
+    """
     if jdbc is not None:
         options = dict(jdbc.get("properties", {}))
-        df = spark.read.jdbc(jdbc["url"], name, properties=options)
+        if jdbc.get("partition_column"):
+            df = spark.read.jdbc(
+                jdbc["url"], name, column=jdbc["partition_column"], lowerBound=jdbc["lower"],
+                upperBound=jdbc["upper"], numPartitions=jdbc["partitions"], properties=options,
+            )
+        else:
+            df = spark.read.jdbc(jdbc["url"], name, properties=options)
     else:
         df = spark.table(name)
     return df.select(*columns) if columns else df
@@ -133,11 +145,17 @@ def align_to(df: DataFrame, target: DataFrame | list[tuple[str, str]]) -> DataFr
 
 
 def append_table(df: DataFrame, name: str, spark: SparkSession | None = None, jdbc: Mapping | None = None) -> None:
-    """Append ``df`` to an existing table by column name; columns it omits are filled with null."""
+    """Append ``df`` to an existing table by column name; columns it omits are filled with null.
+
+    Over JDBC, ``writers`` in the ``jdbc`` mapping caps the connections opened at
+    once (default 8), so a wide cluster does not overwhelm the database.
+    """
     spark = spark or df.sparkSession
     if jdbc is not None:
-        target = spark.read.jdbc(jdbc["url"], name, properties=dict(jdbc.get("properties", {})))
-        align_to(df, target).write.jdbc(jdbc["url"], name, mode="append", properties=dict(jdbc.get("properties", {})))
+        props = dict(jdbc.get("properties", {}))
+        target = spark.read.jdbc(jdbc["url"], name, properties=props)
+        aligned = align_to(df, target)
+        aligned.coalesce(int(jdbc.get("writers", 8))).write.jdbc(jdbc["url"], name, mode="append", properties=props)
         return
     target = spark.table(name)
     align_to(df, target).write.insertInto(name)
