@@ -6,10 +6,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Dimension-sized inputs at or below this many rows are broadcast to the join; larger
-# ones go through a shuffle join, where adaptive execution splits skewed partitions.
+# A join side is broadcast only when one pass over it proves it at or below both
+# limits: rows, and bytes (exact text and binary lengths plus 8 bytes per other
+# value and 16 per row).  Larger sides go through a shuffle join, where adaptive
+# execution splits skewed partitions.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,10 +49,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count proves it small, else leave it to a shuffle join.
+def broadcast_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an upper estimate of its in-memory bytes, from one aggregation pass."""
+    varlen = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    fixed = 8 * (len(df.schema.fields) - len(varlen)) + 16
+    text = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("bigint") for c in varlen]
+    stats = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(sum(text[1:], text[0]) if text else F.lit(0).cast("bigint")).alias("text"),
+    ).first()
+    rows = int(stats["rows"])
+    return rows, rows * fixed + int(stats["text"] or 0)
 
-    Call it on materialised or cheap inputs: the count runs the plan.
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when one pass proves it small, else leave it to a shuffle join.
+
+    Call it on materialised or cheap inputs: the size check runs the plan.
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= limit else df
+    rows, size = broadcast_size(df)
+    return F.broadcast(df) if rows <= row_limit and size <= byte_limit else df
