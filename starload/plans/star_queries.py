@@ -8,10 +8,11 @@ pass of the score rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import analysis
+from starload.operators.ranking import top_k_per_group
 from starload.plans import athletics as A
 
 
@@ -95,9 +96,8 @@ def top_schools_by_conference(spark: SparkSession, folder: str) -> DataFrame:
     per_school = f.groupBy("school_conference", "school_name").agg(
         F.avg("academic_score").alias("mean_score"), F.count(F.lit(1)).cast("bigint").alias("scored_rows")
     )
-    w = Window.partitionBy("school_conference").orderBy(F.col("mean_score").desc())
-    ranked = per_school.withColumn("rank", F.rank().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= 3).select("school_conference", "rank", "school_name", "mean_score", "scored_rows")
+    ranked = top_k_per_group(per_school, ["school_conference"], [F.col("mean_score").desc()], 3, ["school_conference", "school_name"])
+    return ranked.select("school_conference", "rank", "school_name", "mean_score", "scored_rows")
 
 
 def conference_contact_mix(spark: SparkSession, folder: str) -> DataFrame:
