@@ -40,27 +40,68 @@ def change_history(
     order: Sequence[str],
     values: Sequence[str],
     valid_from: str,
+    chunk: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per version whose ``values`` differ (null equal to null) from the key's previous version.
 
     Adds ``valid_to`` (the next emitted row's ``valid_from``) and ``is_current``.
     A version equal to its predecessor is not emitted, so comparing with the
-    previous version is the same as comparing with the previous emitted one.  The
-    window is partitioned by the key, so one key's versions stay in one task and
-    keys spread over all tasks.
+    previous version is the same as comparing with the previous emitted one.
+
+    ``chunk`` cuts each key's versions into consecutive runs: expressions whose
+    values never decrease along ``order`` (for example the file and a block of
+    line numbers).  Windows then run per key and chunk, so a key with very many
+    versions is spread over many tasks, and only one summary row per chunk (its
+    last version, or its first emitted row) is ordered per key to link each chunk
+    to the one before or after it.  Without ``chunk`` each key is one run.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = [F.lag(F.col(v)).over(w) for v in values]
-    first = F.row_number().over(w) == 1
+    cnames = [f"__c{i}" for i in range(len(chunk))]
+    v = versions.withColumns({n: c for n, c in zip(cnames, chunk, strict=True)}) if chunk else versions
+    part = [*keys, *cnames]
+    in_chunk = Window.partitionBy(*part).orderBy(*order)
+    v = v.withColumn("__pos", F.row_number().over(in_chunk)).withColumns(
+        {f"__p_{c}": F.lag(F.col(c)).over(in_chunk) for c in values}
+    )
+    # The last version of the previous chunk of the same key, for each chunk's first row.
+    last = v.groupBy(*part).agg(F.max(F.struct(*order, *values)).alias("__last"))
+    per_key = Window.partitionBy(*keys).orderBy(*cnames) if cnames else None
+    prev_last = last.withColumn("__before", F.lag("__last").over(per_key)) if per_key is not None else last.withColumn(
+        "__before", F.lit(None).cast(last.schema["__last"].dataType)
+    )
+    v = _join_summary(v, prev_last.select(*part, "__before"), part)
+    first = F.col("__pos") == 1
     same = None
-    for v, p in zip(values, prev, strict=True):
-        term = F.col(v).eqNullSafe(p)
+    for c in values:
+        prev = F.when(first, F.col(f"__before.{c}")).otherwise(F.col(f"__p_{c}"))
+        term = F.col(c).eqNullSafe(prev)
         same = term if same is None else same & term
-    emitted = versions.withColumn("__emit", first | ~same).where("__emit").drop("__emit")
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    nxt = F.lead(F.col(valid_from)).over(w2)
-    is_last = F.lead(F.lit(1)).over(w2).isNull()
-    return emitted.withColumn("valid_to", nxt).withColumn("is_current", is_last)
+    opens = first & F.col("__before").isNull()
+    emitted = v.where(opens | ~same).drop("__pos", "__before", *[f"__p_{c}" for c in values])
+    # The next emitted row: within the chunk, or the first emitted row of the next chunk that has one.
+    emitted = emitted.withColumns(
+        {"__next": F.lead(F.col(valid_from)).over(in_chunk), "__tail": F.lead(F.lit(1)).over(in_chunk).isNull()}
+    )
+    heads = emitted.groupBy(*part).agg(F.min(F.struct(*order, F.col(valid_from).alias("__vf"))).alias("__head"))
+    if per_key is not None:
+        heads = heads.withColumns(
+            {"__after": F.lead(F.col("__head.__vf")).over(per_key), "__last_chunk": F.lead(F.lit(1)).over(per_key).isNull()}
+        )
+    else:
+        heads = heads.withColumns({"__after": F.lit(None).cast(emitted.schema[valid_from].dataType), "__last_chunk": F.lit(True)})
+    out = _join_summary(emitted, heads.select(*part, "__after", "__last_chunk"), part)
+    return out.withColumns(
+        {
+            "valid_to": F.when(F.col("__tail"), F.col("__after")).otherwise(F.col("__next")),
+            "is_current": F.col("__tail") & F.col("__last_chunk"),
+        }
+    ).drop("__next", "__tail", "__after", "__last_chunk", *cnames)
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left-join a one-row-per-group summary to ``rows`` on ``cols`` (null equal to null)."""
+    side = summary.select(*[F.col(f"`{c}`").alias(f"__s_{c}") for c in cols], *[c for c in summary.columns if c not in cols])
+    cond = [rows[c].eqNullSafe(side[f"__s_{c}"]) for c in cols]
+    return rows.join(side, cond, "left").drop(*[f"__s_{c}" for c in cols])
 
 
 def merge_into(

@@ -137,12 +137,21 @@ def latest_scores(versions: DataFrame) -> DataFrame:
     return last.select(*A.TEAM_YEAR_KEY, "num_athletes", "academic_score", F.col("file_name").alias("updated_by"))
 
 
+# Versions of one team-year are windowed in runs of one delivered file and at most
+# this many of its lines, so a team-year resent very often is spread over many tasks.
+HISTORY_CHUNK_LINES = 65_536
+
+
 def team_year_score_history(spark: SparkSession, folder: str) -> DataFrame:
     """One version row per change of a team-year's (athletes, score) across the deliveries."""
     versions = team_versions(spark, folder)
     main_winner = latest_versions(versions.where(F.col("_src") == 0), A.TEAM_YEAR_KEY, VERSION_ORDER)
     walk = main_winner.unionByName(versions.where(F.col("_src") == 1))
-    hist = change_history(walk, A.TEAM_YEAR_KEY, ["_src", "received_at", "file_name", "line_number"], ["num_athletes", "academic_score"], "received_at")
+    runs = [F.col("_src"), F.col("received_at"), F.col("file_name"), F.floor(F.col("line_number") / HISTORY_CHUNK_LINES)]
+    hist = change_history(
+        walk, A.TEAM_YEAR_KEY, ["_src", "received_at", "file_name", "line_number"], ["num_athletes", "academic_score"], "received_at",
+        chunk=runs,
+    )
     return hist.select(
         *A.TEAM_YEAR_KEY, "num_athletes", "academic_score",
         F.col("file_name").alias("source_file"), F.col("line_number").alias("source_line"),

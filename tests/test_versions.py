@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starload.operators.versions import change_history, latest_versions, merge_into, read_merged
 from starload.session import fresh_dir
 
@@ -30,3 +32,32 @@ def test_change_history_emits_changes_only(spark):
     df = spark.createDataFrame(rows, SCHEMA).withColumn("t", __import__("pyspark.sql.functions", fromlist=["col"]).col("o"))
     out = sorted((r["k"], r["o"], r["v"], r["valid_to"], r["is_current"]) for r in change_history(df, ["k"], ["o"], ["v"], "t").collect())
     assert out == [("a", 1, 5, 3, False), ("a", 3, None, 5, False), ("a", 5, 5, None, True), ("b", 1, 1, None, True)]
+
+
+def _brute_history(rows):
+    """Per key, in order: keep a version whose value differs from the previous version's."""
+    out = []
+    for k in sorted({r[0] for r in rows}, key=str):
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        kept = [r for i, r in enumerate(seq) if i == 0 or r[2] != seq[i - 1][2]]
+        for i, r in enumerate(kept):
+            nxt = kept[i + 1][1] if i + 1 < len(kept) else None
+            out.append((k, r[1], r[2], nxt, i + 1 == len(kept)))
+    return sorted(out, key=str)
+
+
+def test_chunked_history_equals_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for k in ["hot", "a", None]:
+        n = 400 if k == "hot" else 30
+        for o in rnd.sample(range(10_000), n):
+            rows.append((k, o, rnd.choice([1, 1, 2, None])))
+    df = spark.createDataFrame(rows, "k string, o int, v int").withColumn("t", F.col("o"))
+    want = _brute_history(rows)
+    for chunk in ((), (F.floor(F.col("o") / 50),), (F.floor(F.col("o") / 1000), F.floor(F.col("o") / 7))):
+        got = change_history(df, ["k"], ["o"], ["v"], "t", chunk=chunk)
+        out = sorted(((r["k"], r["o"], r["v"], r["valid_to"], r["is_current"]) for r in got.collect()), key=str)
+        assert out == want
