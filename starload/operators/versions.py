@@ -19,9 +19,11 @@ from pyspark.errors import AnalysisException
 
 from starload.functions.keys import encode_key
 from starload.operators.incremental import last_per_key, new_records
-from starload.session import materialize
+from starload.session import broadcast_if_small, materialize
 
 BUCKET_COL = "_bucket"
+# A key with more versions than this is ordered in runs rather than in one task.
+HOT_KEY_ROWS = 100_000
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -41,6 +43,7 @@ def change_history(
     values: Sequence[str],
     valid_from: str,
     chunk: Sequence[Column] = (),
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per version whose ``values`` differ (null equal to null) from the key's previous version.
 
@@ -48,15 +51,48 @@ def change_history(
     A version equal to its predecessor is not emitted, so comparing with the
     previous version is the same as comparing with the previous emitted one.
 
-    ``chunk`` cuts each key's versions into consecutive runs: expressions whose
-    values never decrease along ``order`` (for example the file and a block of
-    line numbers).  Windows then run per key and chunk, so a key with very many
-    versions is spread over many tasks, and only one summary row per chunk (its
-    last version, or its first emitted row) is ordered per key to link each chunk
-    to the one before or after it.  Without ``chunk`` each key is one run.
+    Each key's versions are ordered in a window partitioned by the key.  With
+    ``chunk``, keys of more than ``hot_rows`` versions (found by a count that
+    aggregates partially before its shuffle) are instead cut into consecutive runs:
+    ``chunk`` are expressions whose values never decrease along ``order`` (for
+    example the file and a block of line numbers).  Windows then run per key and
+    run, so a hot key is spread over many tasks, and only one summary row per run
+    (its last version, or its first emitted row) is ordered per key to link each
+    run to the one before or after it.
     """
+    if not chunk:
+        return _history(versions, keys, order, values, valid_from, ())
+    sizes = versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = broadcast_if_small(
+        materialize(sizes.where(F.col("__n") > hot_rows).select(*[F.col(f"`{k}`").alias(f"__h_{k}") for k in keys]))
+    )
+    cond = [versions[k].eqNullSafe(hot[f"__h_{k}"]) for k in keys]
+    cold = _history(versions.join(hot, cond, "left_anti"), keys, order, values, valid_from, ())
+    return cold.unionByName(_history(versions.join(hot, cond, "left_semi"), keys, order, values, valid_from, chunk))
+
+
+def _history(
+    versions: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    valid_from: str,
+    chunk: Sequence[Column],
+) -> DataFrame:
+    """:func:`change_history` over the given versions, in runs when ``chunk`` is given."""
+    if not chunk:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        same = None
+        for c in values:
+            term = F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
+            same = term if same is None else same & term
+        flagged = versions.withColumn("__emit", (F.row_number().over(w) == 1) | ~same)
+        emitted = flagged.where("__emit").drop("__emit")
+        return emitted.withColumns(
+            {"valid_to": F.lead(F.col(valid_from)).over(w), "is_current": F.lead(F.lit(1)).over(w).isNull()}
+        )
     cnames = [f"__c{i}" for i in range(len(chunk))]
-    v = versions.withColumns({n: c for n, c in zip(cnames, chunk, strict=True)}) if chunk else versions
+    v = versions.withColumns({n: c for n, c in zip(cnames, chunk, strict=True)})
     part = [*keys, *cnames]
     in_chunk = Window.partitionBy(*part).orderBy(*order)
     v = v.withColumn("__pos", F.row_number().over(in_chunk)).withColumns(
@@ -64,10 +100,8 @@ def change_history(
     )
     # The last version of the previous chunk of the same key, for each chunk's first row.
     last = v.groupBy(*part).agg(F.max(F.struct(*order, *values)).alias("__last"))
-    per_key = Window.partitionBy(*keys).orderBy(*cnames) if cnames else None
-    prev_last = last.withColumn("__before", F.lag("__last").over(per_key)) if per_key is not None else last.withColumn(
-        "__before", F.lit(None).cast(last.schema["__last"].dataType)
-    )
+    per_key = Window.partitionBy(*keys).orderBy(*cnames)
+    prev_last = last.withColumn("__before", F.lag("__last").over(per_key))
     v = _join_summary(v, prev_last.select(*part, "__before"), part)
     first = F.col("__pos") == 1
     same = None
@@ -82,12 +116,9 @@ def change_history(
         {"__next": F.lead(F.col(valid_from)).over(in_chunk), "__tail": F.lead(F.lit(1)).over(in_chunk).isNull()}
     )
     heads = emitted.groupBy(*part).agg(F.min(F.struct(*order, F.col(valid_from).alias("__vf"))).alias("__head"))
-    if per_key is not None:
-        heads = heads.withColumns(
-            {"__after": F.lead(F.col("__head.__vf")).over(per_key), "__last_chunk": F.lead(F.lit(1)).over(per_key).isNull()}
-        )
-    else:
-        heads = heads.withColumns({"__after": F.lit(None).cast(emitted.schema[valid_from].dataType), "__last_chunk": F.lit(True)})
+    heads = heads.withColumns(
+        {"__after": F.lead(F.col("__head.__vf")).over(per_key), "__last_chunk": F.lead(F.lit(1)).over(per_key).isNull()}
+    )
     out = _join_summary(emitted, heads.select(*part, "__after", "__last_chunk"), part)
     return out.withColumns(
         {

@@ -57,7 +57,16 @@ def test_chunked_history_equals_brute_force(spark):
             rows.append((k, o, rnd.choice([1, 1, 2, None])))
     df = spark.createDataFrame(rows, "k string, o int, v int").withColumn("t", F.col("o"))
     want = _brute_history(rows)
+    # With hot_rows=100 only the "hot" key is ordered in runs; the others take the plain window.
     for chunk in ((), (F.floor(F.col("o") / 50),), (F.floor(F.col("o") / 1000), F.floor(F.col("o") / 7))):
-        got = change_history(df, ["k"], ["o"], ["v"], "t", chunk=chunk)
+        got = change_history(df, ["k"], ["o"], ["v"], "t", chunk=chunk, hot_rows=100)
         out = sorted(((r["k"], r["o"], r["v"], r["valid_to"], r["is_current"]) for r in got.collect()), key=str)
         assert out == want
+
+
+def test_every_key_in_runs_equals_brute_force(spark):
+    rows = [(k, o, (o // 3) % 2 if o % 5 else None) for k in ("x", None) for o in range(60)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").withColumn("t", F.col("o"))
+    got = change_history(df, ["k"], ["o"], ["v"], "t", chunk=(F.floor(F.col("o") / 4),), hot_rows=0)
+    out = sorted(((r["k"], r["o"], r["v"], r["valid_to"], r["is_current"]) for r in got.collect()), key=str)
+    assert out == _brute_history(rows)
