@@ -210,17 +210,23 @@ def build_star(inputs: StarInputs, carry: tuple[str, ...] | list[str] = ()) -> d
 
     The directory (parsed once from the pages) and the distinct members of the
     score rows are materialised in the checkpoint folder: each is read by several
-    dimensions and by the size checks that decide broadcasting, and the members
-    are computed from the score rows with a partial aggregation before the shuffle.
+    dimensions and by the size checks that decide broadcasting.  The members (the
+    years, the school names and the gender and sport pairs) come from one pass
+    over the score rows with grouping sets, aggregated partially before the
+    shuffle, so only as many rows as there are members are shuffled and stored.
     The fact rows are then one pass over the score rows; ``carry`` names further
     columns of the score rows to keep on them.
     """
     directory = materialize(inputs.directory)
-    members = materialize(inputs.long.select("year", "school_name", "gender", "sport").distinct())
-    date = dims.date_dim(members.select("year"))
+    members = materialize(
+        inputs.long.groupingSets([["year"], ["school_name"], ["gender", "sport"]], "year", "school_name", "gender", "sport")
+        .agg(F.grouping_id().alias("_set"))
+    )
+    # grouping_id has one bit per grouping column (year, school_name, gender, sport), set when it is rolled up.
+    date = dims.date_dim(members.where(F.col("_set") == 0b0111).select("year"))
     location = dims.location_dim(directory)
-    school = dims.school_dim(members.select("school_name"), directory)
-    sport = dims.sport_dim(members.select("gender", "sport"), inputs.lookup)
+    school = dims.school_dim(members.where(F.col("_set") == 0b1011).select("school_name"), directory)
+    sport = dims.sport_dim(members.where(F.col("_set") == 0b1100).select("gender", "sport"), inputs.lookup)
     fact_rows = dims.build_fact(inputs.long, date, location, school, sport, carry)
     return dims.Star(date, location, school, sport, fact_rows)
 
