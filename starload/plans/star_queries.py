@@ -66,6 +66,18 @@ def contact_score_by_school_type(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.score_summary(fact_rows(spark, folder), ["school_type", "contact_sport"])
 
 
+def contact_score_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """The contact comparison per competitive division of the score file's team row.
+
+    The star does not store the division, so the fact rows are built with the
+    division carried from the score rows; the rows are exactly the star's fact rows.
+    """
+    wide = A.read_source(spark, folder, "team_scores")
+    long = A.long_rows(wide, ("division",))
+    fact = A.build_star(A.star_inputs(spark, folder, long=long), carry=("division",)).fact_rows
+    return analysis.score_summary(fact, ["division", "contact_sport"])
+
+
 def contact_score_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of the contact flag (Y = 1, N = 0) with the score over all fact rows."""
     return analysis.contact_correlation(fact_rows(spark, folder))

@@ -128,3 +128,17 @@ def test_name_resolution_matches_union_find(spark, folder):
         ids = [i for n, i in pairs if n in set(members)]
         for m in members:
             assert got[m] == (entity, min(ids) if ids else None, len(members))
+
+
+def test_division_breakdown_adds_up_to_the_summary(spark, folder):
+    parts = star_queries.contact_score_by_division(spark, folder).collect()
+    whole = {r["contact_sport"]: r for r in star_queries.contact_score_summary(spark, folder).collect()}
+    assert len({r["division"] for r in parts}) > 1
+    for flag, total in whole.items():
+        mine = [r for r in parts if r["contact_sport"] == flag]
+        assert sum(r["fact_rows"] for r in mine) == total["fact_rows"]
+        scored = sum(r["scored_rows"] for r in mine)
+        assert scored == total["scored_rows"]
+        if scored:
+            mean = sum(r["mean_score"] * r["scored_rows"] for r in mine if r["scored_rows"]) / scored
+            assert mean == pytest.approx(total["mean_score"])
