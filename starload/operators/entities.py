@@ -2,11 +2,13 @@
 
 Components are found by iterated minimum-label propagation over an undirected
 edge list: every node starts with its own label and repeatedly takes the
-smallest label among itself and its neighbours.  Each round is two joins and one
+smallest label among itself and its neighbours, then the label of its label
+(pointer jumping: that label lies in the same component and is no larger, so the
+result is unchanged, but labels travel along long chains in about log(diameter)
+rounds instead of diameter rounds).  Each round is three joins and one
 aggregation (partial before the shuffle); the labels are materialised in the
 checkpoint folder every round, so lineage stays short and a lost executor
-recomputes one round at most.  The number of rounds is bounded by the largest
-component's diameter.
+recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
         new = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        new = materialize(new)
+        hop = new.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        new = materialize(new.join(hop, "component", "left").select("node", F.least("component", F.coalesce("_hop", "component")).alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "old"), "node").where(F.col("component") != F.col("old")).count()
         labels = new
         if changed == 0:

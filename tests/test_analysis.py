@@ -118,3 +118,12 @@ def test_connected_components_match_union_find(spark):
         got_groups.setdefault(comp, set()).add(node)
     assert sorted(map(sorted, got_groups.values())) == sorted(map(sorted, expected_groups.values()))
     assert all(comp == min(got_groups[comp]) for comp in got_groups)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A path 0 - 1 - ... - 255, listed in scrambled order; plain propagation needs 255 rounds.
+    ids = list(range(256))
+    edges = [(f"n{(7 * i) % 256:03d}", f"n{(7 * i + 1) % 256:03d}") for i in ids if (7 * i) % 256 != 255]
+    out = connected_components(spark.createDataFrame(edges, "src string, dst string"), max_rounds=20)
+    rows = out.collect()
+    assert len(rows) == 256 and {r["component"] for r in rows} == {"n000"}
