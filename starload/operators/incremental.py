@@ -127,9 +127,3 @@ def load_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
         result = append_new(rows, feed.table, feed.keys, feed.dedupe_order)
         report.append((feed.name, feed.table.split(".")[-1], result.inserted, rejected))
     return spark.createDataFrame(report, "feed string, table_name string, inserted bigint, rejected bigint")
-
-
-def ordered_file_batches(files: DataFrame, order: Sequence[str], file_col: str = "file_name") -> list[list[str]]:
-    """Delivered file names in arrival order (one list per file); the list of names is small metadata."""
-    rows = files.select(file_col, *order).distinct().orderBy(*order, file_col).collect()
-    return [[r[file_col]] for r in rows]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.keys import encode_key
 from starload.plans import athletics as A
+from starload.session import BROADCAST_ROW_LIMIT
 
 TRIPLE = ["school_name", "school_conference", "school_type"]
 
@@ -54,12 +55,14 @@ def directory_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows = A.directory_from_files(spark, folder).where(F.col("school_name").isNotNull())
     dates = _snapshot_dates(rows)
     pairs = spark.createDataFrame(list(zip(dates[1:], dates[:-1], strict=True)), "snapshot_date date, prev_date date")
+    if len(dates) <= BROADCAST_ROW_LIMIT:
+        pairs = F.broadcast(pairs)
     sets = rows.groupBy("snapshot_date", "school_name").agg(
         F.array_sort(F.collect_set(encode_key("school_conference", "school_type"))).alias("pairs")
     )
-    now = sets.join(F.broadcast(pairs), "snapshot_date")
+    now = sets.join(pairs, "snapshot_date")
     before = sets.join(
-        F.broadcast(pairs.withColumnRenamed("snapshot_date", "next_date")), sets["snapshot_date"] == F.col("prev_date")
+        pairs.withColumnRenamed("snapshot_date", "next_date"), sets["snapshot_date"] == F.col("prev_date")
     ).select(F.col("next_date").alias("snapshot_date"), "school_name", F.col("pairs").alias("old_pairs"))
     both = now.select("snapshot_date", "school_name", "pairs").join(before, ["snapshot_date", "school_name"], "full")
 
