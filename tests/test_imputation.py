@@ -89,3 +89,19 @@ def test_job_fills_every_gap_in_range(spark, data_dir):
     low, high = A.SCORE_RANGE
     stats = out.agg(F.min("predicted_score"), F.max("predicted_score"), F.count("predicted_score")).first()
     assert stats[2] == gaps and low <= stats[0] and stats[1] <= high
+
+
+def test_filled_summary_counts_match_the_current_fact(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {r["contact_sport"]: r for r in loads.imputed_contact_score_summary(spark, folder).collect()}
+    fact = loads.current_score_fact(spark, folder)
+    s = F.col("academic_score")
+    want = fact.groupBy("contact_sport").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum((s.isNull() | ~s.between(*A.SCORE_RANGE)).cast("int")).alias("gaps")
+    ).collect()
+    assert len(got) == len(want) and None in got
+    for r in want:
+        mine = got[r["contact_sport"]]
+        assert mine["fact_rows"] == r["rows"] and mine["imputed_rows"] == r["gaps"]
+        low, high = A.SCORE_RANGE
+        assert low <= mine["mean_score"] <= high
