@@ -107,6 +107,7 @@ class Feed:
     keys: Sequence[str]
     dedupe_order: Sequence[str] | None = None
     fits: Callable[[DataFrame], Column] | None = None
+    references: Sequence[tuple[str, str]] = ()
 
 
 def load_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
@@ -114,7 +115,9 @@ def load_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
 
     Rows for which the feed's ``fits`` test is false (values that the table's
     column types cannot hold) are set aside and counted instead of failing the
-    load.  Returns ``feed, table_name, inserted, rejected`` per feed.
+    load, and so are rows whose ``references`` (column, table) find no row with
+    that key in the stored table: a dimension row set aside by an earlier feed
+    must not leave fact rows pointing at nothing.  Returns ``feed, table_name, inserted, rejected`` per feed.
     """
     report = []
     for feed in feeds:
@@ -124,6 +127,15 @@ def load_feeds(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:
             ok = F.coalesce(feed.fits(rows), F.lit(False))
             rejected = rows.where(~ok).count()
             rows = rows.where(ok)
+        if feed.references:
+            kept = rows
+            for col, table in feed.references:
+                spark.catalog.refreshTable(table)
+                known = spark.table(table).select(F.col(col).alias("__ref")).distinct()
+                kept = kept.join(known, kept[col] == known["__ref"], "left_semi")
+            kept = materialize(kept)
+            rejected += rows.count() - kept.count()
+            rows = kept
         result = append_new(rows, feed.table, feed.keys, feed.dedupe_order)
         report.append((feed.name, feed.table.split(".")[-1], result.inserted, rejected))
     return spark.createDataFrame(report, "feed string, table_name string, inserted bigint, rejected bigint")

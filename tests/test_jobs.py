@@ -142,3 +142,22 @@ def test_division_breakdown_adds_up_to_the_summary(spark, folder):
         if scored:
             mean = sum(r["mean_score"] * r["scored_rows"] for r in mine if r["scored_rows"]) / scored
             assert mean == pytest.approx(total["mean_score"])
+
+
+def test_daily_reload_replay_inserts_nothing_and_leaves_no_orphans(spark, folder):
+    import uuid
+
+    from starload.operators import checks
+    from starload.operators.incremental import load_feeds
+    from starload.sources.warehouse import STAR_REFERENCES
+
+    namespace = f"daily_test_{uuid.uuid4().hex[:8]}"
+    first = loads.daily_incremental_load(spark, folder, namespace).collect()
+    assert len(first) == 11 and sum(r["inserted"] for r in first) > 0
+    again = load_feeds(spark, loads.daily_feeds(spark, folder, namespace)).collect()
+    assert [r["inserted"] for r in again] == [0] * 11
+    fact = spark.table(f"{namespace}.academic_score_snapshot_fact")
+    refs = [(col, spark.table(f"{namespace}.{dim}"), col) for col, dim in STAR_REFERENCES]
+    assert all(v == 0 for v in checks.orphan_counts(fact, refs).first().asDict().values())
+    stored = sum(r["inserted"] for r in first if r["table_name"] == "academic_score_snapshot_fact")
+    assert fact.count() == stored
