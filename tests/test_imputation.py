@@ -68,7 +68,7 @@ def test_model_beats_the_mean_on_held_out_scores(spark, data_dir):
     held = F.abs(F.xxhash64(*A.TEAM_YEAR_KEY)) % 5 == 0
     train = plausible.where(~held)
     test = plausible.where(held)
-    model = fit_additive_effects(train, "academic_score", loads.IMPUTATION_LEVELS)
+    model = fit_additive_effects(train, "academic_score", loads.IMPUTATION_LEVELS, loads.IMPUTATION_SHRINKAGE)
     scored = predict_additive(test, model)
     err = scored.agg(
         F.avg(F.abs(F.col("prediction") - F.col("academic_score"))).alias("model"),
