@@ -81,3 +81,19 @@ def predict_additive(rows: DataFrame, model: AdditiveEffects, name: str = "predi
         counts.append(F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint"))
     dropped = [c for i in range(len(model.levels)) for c in (f"_e{i}", f"_n{i}")]
     return out.withColumns({name: total, f"{name}_rows": F.array(*counts)}).drop(*dropped)
+
+
+def robust_outliers(rows: DataFrame, value: str, prediction: str, threshold: float = 4.0, accuracy: int = 10_000) -> DataFrame:
+    """Rows whose residual ``value - prediction`` is more than ``threshold`` robust deviations from zero.
+
+    The robust deviation is 1.4826 times the median absolute residual (equal to the
+    standard deviation for normal residuals, but not moved by the outliers
+    themselves), taken from a mergeable quantile sketch in one aggregation; only
+    that one number reaches the driver.  Adds ``residual`` and ``robust_z``; a zero
+    residual spread flags nothing.  Pass materialised rows: they are read twice.
+    """
+    resid = rows.withColumn("residual", F.col(value).cast("double") - F.col(prediction))
+    median = resid.agg(F.percentile_approx(F.abs("residual"), 0.5, accuracy)).first()[0]
+    scale = 1.4826 * median if median else None
+    z = F.try_divide(F.col("residual"), F.lit(scale).cast("double"))
+    return resid.withColumn("robust_z", z).where(F.abs(F.col("robust_z")) > threshold)

@@ -105,3 +105,27 @@ def test_filled_summary_counts_match_the_current_fact(spark, data_dir):
         assert mine["fact_rows"] == r["rows"] and mine["imputed_rows"] == r["gaps"]
         low, high = A.SCORE_RANGE
         assert low <= mine["mean_score"] <= high
+
+
+def test_outliers_against_brute_force(spark):
+    from starload.operators.imputation import robust_outliers
+
+    # Residuals -3..3 around 0, plus two far-off rows and a null value.
+    values = [(i, float(r)) for i, r in enumerate([-3, -2, -1, 0, 1, 2, 3, -1, 1, 0, 40, -55])] + [(99, None)]
+    df = spark.createDataFrame([(i, v, 0.0) for i, v in values], "id int, v double, p double")
+    got = {r["id"]: r["robust_z"] for r in robust_outliers(df, "v", "p", threshold=4.0).collect()}
+    res = sorted(abs(v) for _, v in values if v is not None)
+    scale = 1.4826 * res[(len(res) - 1) // 2]
+    want = {i: v / scale for i, v in values if v is not None and abs(v / scale) > 4.0}
+    assert got.keys() == want.keys() == {10, 11}
+    assert all(got[i] == pytest.approx(want[i]) for i in want)
+    flat = spark.createDataFrame([(1, 5.0, 5.0), (2, 5.0, 5.0)], "id int, v double, p double")
+    assert robust_outliers(flat, "v", "p").count() == 0
+
+
+def test_outlier_job_lists_only_far_rows(spark, data_dir):
+    out = loads.score_outlier_teams(spark, f"{data_dir}/sf0.01")
+    stats = out.agg(F.count(F.lit(1)).alias("n"), F.min(F.abs("robust_z")).alias("z")).first()
+    assert stats["n"] > 0 and stats["z"] > loads.OUTLIER_THRESHOLD
+    low, high = A.SCORE_RANGE
+    assert out.where(~F.col("academic_score").between(low, high)).count() == 0
