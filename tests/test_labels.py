@@ -38,3 +38,35 @@ def parsed(spark):
 @pytest.mark.parametrize("label,gender,sport", CASES)
 def test_label(parsed, label, gender, sport):
     assert parsed[label] == (gender, sport)
+
+
+def _rule(label):
+    """The label rule stated plainly in Python, step by step."""
+    if label is None:
+        return None, None
+    head, _, rest = label.partition(" ")
+    tail = rest if " " in label else None
+    sport = tail if tail is not None else head
+    gender = "M" if sport == head else head
+    return {"Men's": "M", "Women's": "F"}.get(gender, gender), sport
+
+
+def test_parse_matches_the_rule_on_generated_labels(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    word = st.one_of(
+        st.sampled_from(["Men's", "Women's", "Women’s", "men's", "Golf", "Track,", "Indoor", "", "Polo", "a|b", "x.*"]),
+        st.text(alphabet="MWo's ,.|*()[]", max_size=6),
+    )
+    label = st.one_of(st.none(), st.lists(word, max_size=4).map(" ".join), st.text(alphabet="Men's Wo", max_size=10))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(label, min_size=1, max_size=60))
+    def check(labels):
+        df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, label string")
+        gender, sport = parse_team_label(F.col("label"))
+        got = {r["i"]: (r["g"], r["s"]) for r in df.select("i", gender.alias("g"), sport.alias("s")).collect()}
+        assert got == {i: _rule(x) for i, x in enumerate(labels)}
+
+    check()
