@@ -146,7 +146,18 @@ def table_rows(html: str | None, table_index: int) -> list[list[str | None]]:
     return out
 
 
-def html_table_rows(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", table_index: int = 1) -> DataFrame:
+# Parsed rows are handed back to Spark in batches of at most this many rows, so a
+# batch of pages with very many table rows never sits whole in Python memory.
+OUTPUT_ROWS_PER_BATCH = 10_000
+
+
+def html_table_rows(
+    pages: DataFrame,
+    html_col: str = "html",
+    id_col: str = "page_id",
+    table_index: int = 1,
+    rows_per_batch: int = OUTPUT_ROWS_PER_BATCH,
+) -> DataFrame:
     """``(page_id, row_index, cells)`` for every data row of table ``table_index`` of every page.
 
     Pages with fewer tables give no rows.  ``row_index`` counts data rows of a page
@@ -155,6 +166,9 @@ def html_table_rows(pages: DataFrame, html_col: str = "html", id_col: str = "pag
     of white space (no-break spaces included) collapsed to one space and trimmed.
     """
 
+    def frame(ids: list, idx: list, cells: list) -> pd.DataFrame:
+        return pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"), "row_index": pd.Series(idx, dtype="int32"), "cells": cells})
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, idx, cells = [], [], []
@@ -163,8 +177,10 @@ def html_table_rows(pages: DataFrame, html_col: str = "html", id_col: str = "pag
                     ids.append(page_id)
                     idx.append(i)
                     cells.append(row)
-            if not ids:
-                continue
-            yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"), "row_index": pd.Series(idx, dtype="int32"), "cells": cells})
+                    if len(ids) >= rows_per_batch:
+                        yield frame(ids, idx, cells)
+                        ids, idx, cells = [], [], []
+            if ids:
+                yield frame(ids, idx, cells)
 
     return pages.select(pages[id_col].cast("bigint").alias(id_col), html_col).mapInPandas(parse, CELLS_SCHEMA)

@@ -40,3 +40,17 @@ def test_rows_per_page_in_spark(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, "<html>503</html>"), (3, PAGE)], "page_id bigint, html string")
     out = html_table_rows(pages).collect()
     assert sorted((r["page_id"], r["row_index"]) for r in out) == [(1, i) for i in range(4)] + [(3, i) for i in range(4)]
+
+
+def test_many_rows_come_back_in_several_batches(spark):
+    from starload.sources.html_tables import html_table_rows
+
+    def page(prefix):
+        body = "".join(f"<tr><td>{i}</td><td>{prefix}{i}</td></tr>" for i in range(50))
+        return f"<table><tr><td>menu</td></tr></table><table><tr><th>n</th><th>name</th></tr>{body}</table>"
+
+    pages = spark.createDataFrame([(1, page("r")), (2, page("s")), (3, "<p>none</p>")], "page_id bigint, html string")
+    rows = html_table_rows(pages.coalesce(1), "html", "page_id", 1, rows_per_batch=7).collect()
+    assert len(rows) == 100
+    assert sorted((r["page_id"], r["row_index"]) for r in rows) == [(p, i) for p in (1, 2) for i in range(50)]
+    assert all(r["cells"] == [str(r["row_index"]), ("r" if r["page_id"] == 1 else "s") + str(r["row_index"])] for r in rows)
