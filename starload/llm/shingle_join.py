@@ -208,11 +208,11 @@ def near_duplicate_groups(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
 
     groups = kept.withColumn("component", F.lit(0).cast("long"))
     for order in range(orders):
-        prefixes = _over_sets(single, "shingle long, doc_id long, common boolean", _prefixes(order, common))
-        if order:
+        if order:  # only texts that the orders before have left in a group
             here = broadcast_if_small(groups.select("node", F.col("component").alias("group")), byte_limit=32 << 20)
             single = single.join(here.select("node"), single["doc_id"] == here["node"], "left_semi")
-            prefixes = _over_sets(single, "shingle long, doc_id long, common boolean", _prefixes(order, common))
+        prefixes = _over_sets(single, "shingle long, doc_id long, common boolean", _prefixes(order, common))
+        if order:
             prefixes = prefixes.join(here, F.col("doc_id") == F.col("node")).drop("node")
         else:
             prefixes = prefixes.withColumn("group", F.lit(0).cast("long"))
