@@ -1,21 +1,23 @@
 """Exact Jaccard join of texts on word shingles, with filters under several token orders.
 
-Two sets of Jaccard similarity t share at least ceil(t * n) of the n shingles of
-either.  So under ANY order of all shingles the first n - ceil(t * n) + 1 of both
-sets have one in common.  Texts are first grouped by the prefixes of one order:
-texts that share a prefix shingle are chained, and the connected groups are the
-candidates.  Each further order splits the groups again, by its own prefixes.
-Only texts that stay together under every order are compared in full.
-
-Shingles that very many texts share come last in every order, so that common
-passages do not tie unrelated texts together.  No pair of texts is ever a row
-before it is known to be linked, and a group of linked texts returns a spanning
-tree, not all its pairs.
+Two sets of Jaccard similarity t differ in at most (1 - t) / (1 + t) of their
+joint size.  Take one more order of all shingles than that, where order k puts the
+shingles of class k first.  Each difference disturbs the beginning of one order
+only, so two similar sets begin alike under at least one of them.  Texts that do
+are chained into groups.
+
+Similar sets also share a shingle among the first n - ceil(t * n) + 1 under ANY
+order.  So each further order splits the groups by these prefixes, and only texts
+that stay together under all of them are compared in full.
+
+No pair of texts is ever a row before it is known to be linked, and a group of
+linked texts returns a spanning tree, not all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +30,14 @@ from starload.operators.entities import connected_components
 from starload.session import broadcast_if_small, materialize
 
 WORDS, PERCENT, ORDERS = 4, 85, 2
-COMMON_SHARE = 1 / 200
-"""Shingles in about this share of the texts or more come last in the orders; this only affects speed."""
-
 BLOCK_SHINGLES = 1_000_000
 """Shingles that one task compares with each other at once."""
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SPACES)] = False
 VALUES = byte_values(lower=True)
-SALTS = 32
+
+Emit = Callable[[np.ndarray, np.ndarray, list[np.ndarray]], list]
 
 
 def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
@@ -50,82 +50,100 @@ def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
         if last - first >= size:
             yield np.unique(rolled[first : last - size + 1])
         else:
-            short = words.hashes[first:last]
-            yield mixed((short * factors[: len(short)]).sum(keepdims=True) + np.uint64(len(short))) if len(short) else short
+            few = words.hashes[first:last]
+            yield mixed((few * factors[: len(few)]).sum(keepdims=True) + np.uint64(len(few))) if len(few) else few
 
 
-def _over_sets(docs: DataFrame, schema: str, emit: Callable[[np.ndarray, list[np.ndarray]], list]) -> DataFrame:
-    """Apply ``emit`` to the ids and shingle sets of bounded pieces of ``docs``; it returns one array per column."""
+def _over_sets(docs: DataFrame, schema: str, emit: Emit) -> DataFrame:
+    """Apply ``emit`` to the ids, groups and shingle sets of bounded pieces of ``docs``; it returns one array per column."""
     target = docs.sparkSession.createDataFrame([], schema).schema
     names = target.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, groups = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "group"))
             for piece in pieces(batch.column("text")):
-                columns = emit(ids[piece.first : piece.first + len(piece.offsets) - 1], list(shingle_sets(piece)))
+                part = slice(piece.first, piece.first + len(piece.offsets) - 1)
+                columns = emit(ids[part], groups[part], list(shingle_sets(piece)))
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, target)
+    return docs.select("doc_id", "group", "text").mapInArrow(run, target)
 
 
-def _summaries(ids: np.ndarray, sets: list[np.ndarray]) -> list:
+def _summaries(ids: np.ndarray, _: np.ndarray, sets: list[np.ndarray]) -> list:
     """Size and a 128-bit digest of each set."""
     high = [int(s.sum()) if len(s) else 0 for s in sets]
     low = [int(mixed(s + np.uint64(11)).sum()) if len(s) else 0 for s in sets]
     return [ids, np.array([len(s) for s in sets], np.int64), np.array(high, np.uint64).view(np.int64), np.array(low, np.uint64).view(np.int64)]
 
 
-def common_shingles(docs: DataFrame, texts: int) -> np.ndarray:
-    """Shingles that many texts share.
-
-    A shingle in a share of all texts is in that share of some task's texts too, so
-    the tasks report only those.  The counts they report bound the result: there are
-    at most (shingles of an average text) * 2 / COMMON_SHARE.
-    """
-    def emit(_: np.ndarray, sets: list[np.ndarray]) -> list:
-        shingles, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-        often = counts >= max(3, COMMON_SHARE * len(sets))
-        return [shingles[often].view(np.int64), counts[often].astype(np.int64)]
-
-    found = _over_sets(docs, "shingle long, texts long", emit).groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    rows = found.where(F.col("texts") >= max(3, texts * COMMON_SHARE / 2)).select("shingle").toArrow()
-    return np.sort(rows.column(0).to_numpy().astype(np.int64).view(np.uint64))
-
+def _size_bounds(largest: int) -> np.ndarray:
+    """Lower bounds of size classes such that similar sets lie in the same class or in neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] <= largest:
+        bounds.append(bounds[-1] * 100 // PERCENT + 1)
+    return np.array([*bounds, bounds[-1] * 100 // PERCENT + 1, 1 << 62])
 
-def _prefixes(order: int, common: np.ndarray) -> Callable[[np.ndarray, list[np.ndarray]], list]:
-    """Rows of (shingle, doc_id, common) for the prefix of each set under one order."""
-    seed = mixed(np.array([order + 101], np.uint64))[0]
 
-    def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
-        chosen = []
-        for s in sets:
-            keep = len(s) - (PERCENT * len(s) + 99) // 100 + 1 if len(s) else 0
-            place = mixed(s ^ seed) >> np.uint64(1)
-            if len(common) and len(s):
-                place |= (common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s).astype(np.uint64) << np.uint64(63)
-            first = np.argpartition(place, keep - 1)[:keep] if keep < len(s) else np.arange(len(s))
-            chosen.append((s[first], place[first] >> np.uint64(63)))
-        return [np.concatenate([c[0] for c in chosen]).view(np.int64), np.repeat(ids, [len(c[0]) for c in chosen]),
-                np.concatenate([c[1] for c in chosen]).astype(bool)]
+def beginnings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of how each set begins under every order, and the sets' numbers.
 
-    return emit
-
-
-def _candidate_groups(prefixes: DataFrame) -> DataFrame:
-    """``node, component``: texts connected by shared prefix shingles, alone ones left out.
-
-    The texts of a shingle are chained in order of their ids, which takes one row
-    each.  Those of a common shingle are chained in ``SALTS`` parts, then the parts'
-    heads are chained.
+    Sets of neighbouring size classes use the larger one's orders, so a set has the
+    signatures of its own class and of the next.  An order whose class of shingles
+    a set lacks says nothing; where so many are missing that a similar set could
+    agree on those alone, the set gets one more signature.
     """
-    part = Window.partitionBy("group", "shingle", F.when(F.col("common"), F.col("doc_id") % SALTS)).orderBy("doc_id")
-    chained = prefixes.withColumn("before", F.lag("doc_id").over(part)).where("before is not null or common")
-    chained = materialize(chained.select(
-        F.when(F.col("before").isNull(), F.struct("group", "shingle")).alias("head"), "before", "doc_id").distinct())
-    heads = chained.where("head is not null").withColumn("before", F.lag("doc_id").over(Window.partitionBy("head").orderBy("doc_id")))
-    edges = chained.where("head is null").unionByName(heads.where("before is not null")).select("before", "doc_id")
-    return connected_components(edges, "before", "doc_id")
+    sizes = np.array([len(s) for s in sets])
+    bounds = _size_bounds(int(sizes.max(initial=1)))
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    place, content = mixed(shingles ^ np.uint64(0x5DEECE66D)), mixed(shingles + np.uint64(77))
+    found = []
+    for step in (0, 1):
+        level = np.searchsorted(bounds, sizes, "right") - 1 + step
+        most = 2 * (100 - PERCENT) * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) // (100 + PERCENT)
+        orders = most + 1 + most // 16 + (most > 0)
+        first = np.cumsum(orders) - orders
+        slot = first[owner] + (place % orders[owner].astype(np.uint64)).astype(np.int64)
+        by_slot = np.argsort(slot, kind="stable")
+        cuts = np.flatnonzero(np.diff(slot[by_slot], prepend=-1))
+        text, order = owner[by_slot[cuts]], slot[by_slot[cuts]]
+        key = ((order - first[text]) << 20 | level[text]).astype(np.uint64)
+        found.append((mixed(np.add.reduceat(content[by_slot], cuts) ^ mixed(key)) if len(cuts) else content, text))
+        lacking = np.flatnonzero((sizes > 0) & (np.bincount(text, minlength=len(sets)) <= most))
+        found.append((mixed(level[lacking].astype(np.uint64)), lacking))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def prefixes(sets: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prefix shingles of each set under one order, and the sets' numbers."""
+    seed, chosen = mixed(np.array([order + 101], np.uint64))[0], []
+    for s in sets:
+        keep = len(s) - (PERCENT * len(s) + 99) // 100 + 1 if len(s) else 0
+        chosen.append(s[np.argpartition(s ^ seed, keep - 1)[:keep]] if keep < len(s) else s)
+    return np.concatenate(chosen), np.repeat(np.arange(len(sets)), [len(c) for c in chosen])
+
+
+def _candidate_groups(docs: DataFrame, signatures: Callable[[list[np.ndarray]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``node, component``: texts of a group that shared signatures connect; texts alone are left out.
+
+    The texts of a signature form a chain, which takes one row each.  A task first
+    chains its own texts and passes on one of them, so frequent signatures stay small.
+    """
+    def emit(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> list:
+        found, text = signatures(sets)
+        found = mixed(found ^ groups[text].astype(np.uint64))
+        order = np.argsort(found, kind="stable")
+        found, text = found[order], ids[text[order]]
+        same = found[1:] == found[:-1]
+        links = np.unique(np.stack([text[:-1][same], text[1:][same]]), axis=1)
+        head = np.concatenate([[True], ~same])[: len(found)]
+        before = pa.array(np.concatenate([links[0], np.zeros(head.sum(), np.int64)]), mask=np.arange(links.shape[1] + head.sum()) >= links.shape[1])
+        return [np.concatenate([mixed(links[1].astype(np.uint64)), found[head]]).view(np.int64), np.concatenate([links[1], text[head]]), before]
+
+    chain = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
+    found = _over_sets(docs, "signature long, doc_id long, before long", emit)
+    links = found.withColumn("before", F.coalesce("before", F.lag("doc_id").over(chain))).where("before != doc_id")
+    return connected_components(materialize(links.select("before", "doc_id").distinct()), "before", "doc_id")
 
 
 def _links(batch: pa.Table) -> pa.Table:
@@ -168,7 +186,7 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Small groups share a task.  A large group is cut into blocks, and each pair of
     blocks is compared in a task of its own.
     """
-    def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
+    def emit(ids: np.ndarray, _: np.ndarray, sets: list[np.ndarray]) -> list:
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         return [ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))]
 
@@ -196,27 +214,21 @@ def near_duplicate_groups(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
     have no shingles and no links.  Rows that repeat an id count as one document.
     Rows without an id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("group"), "text").where("doc_id is not null")
     rows = materialize(_over_sets(docs, "doc_id long, n_shingles long, high long, low long", _summaries))
     digest = ["n_shingles", "high", "low"]
     classes = materialize(rows.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id")))
     single = docs.dropDuplicates(["doc_id"]) if rows.count() > rows.select("doc_id").distinct().count() else docs
     copies = rows.join(classes.hint("merge"), digest, "left").where("class_id is null or class_id != doc_id").select("doc_id")
-    kept = materialize(classes.select(F.col("class_id").alias("node"), "n_shingles"))
     single = without(single, materialize(copies))
-    common = common_shingles(single, kept.count())
+    kept = classes.select(F.col("class_id").alias("node"), "n_shingles")
 
-    groups = kept.withColumn("component", F.lit(0).cast("long"))
+    groups = materialize(_candidate_groups(single, beginnings))
     for order in range(orders):
-        if order:  # only texts that the orders before have left in a group
-            here = broadcast_if_small(groups.select("node", F.col("component").alias("group")), byte_limit=32 << 20)
-            single = single.join(here.select("node"), single["doc_id"] == here["node"], "left_semi")
-        prefixes = _over_sets(single, "shingle long, doc_id long, common boolean", _prefixes(order, common))
-        if order:
-            prefixes = prefixes.join(here, F.col("doc_id") == F.col("node")).drop("node")
-        else:
-            prefixes = prefixes.withColumn("group", F.lit(0).cast("long"))
-        groups = materialize(_candidate_groups(prefixes).join(kept, "node"))
+        here = broadcast_if_small(groups, byte_limit=32 << 20)
+        single = single.drop("group").join(here, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("group"), "text")
+        groups = materialize(_candidate_groups(single, partial(prefixes, order=order)))
+    groups = materialize(groups.join(kept, "node"))
     components = connected_components(materialize(_verified(single, groups)), "a", "b")
     final = materialize(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "class_id").alias("component_id")))
