@@ -4,11 +4,11 @@ Two sets of Jaccard similarity t differ in at most (1 - t) / (1 + t) of their
 joint size.  Take one more order of all shingles than that, where order k puts the
 shingles of class k first.  Each difference disturbs the beginning of one order
 only, so two similar sets begin alike under at least one of them.  Texts that do
-are chained into groups.
+are linked into groups.
 
 Similar sets also share a shingle among the first n - ceil(t * n) + 1 under ANY
-order.  So each further order splits the groups by these prefixes, and only texts
-that stay together under all of them are compared in full.
+order.  So inside a group, only pairs that share such a prefix shingle under each
+of ``ORDERS`` further orders are candidates, and only those are compared in full.
 
 No pair of texts is ever a row before it is known to be linked, and a group of
 linked texts returns a spanning tree, not all its pairs.
@@ -17,7 +17,6 @@ linked texts returns a spanning tree, not all its pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ IS_WORD = np.ones(256, bool)
 IS_WORD[list(SPACES)] = False
 VALUES = byte_values(lower=True)
 
-Emit = Callable[[np.ndarray, np.ndarray, list[np.ndarray]], list]
+Emit = Callable[[np.ndarray, list[np.ndarray]], list]
 
 
 def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
@@ -55,22 +54,21 @@ def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def _over_sets(docs: DataFrame, schema: str, emit: Emit) -> DataFrame:
-    """Apply ``emit`` to the ids, groups and shingle sets of bounded pieces of ``docs``; it returns one array per column."""
+    """Apply ``emit`` to the ids and shingle sets of bounded pieces of ``docs``; it returns one array per column."""
     target = docs.sparkSession.createDataFrame([], schema).schema
     names = target.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, groups = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "group"))
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for piece in pieces(batch.column("text")):
-                part = slice(piece.first, piece.first + len(piece.offsets) - 1)
-                columns = emit(ids[part], groups[part], list(shingle_sets(piece)))
+                columns = emit(ids[piece.first : piece.first + len(piece.offsets) - 1], list(shingle_sets(piece)))
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
-    return docs.select("doc_id", "group", "text").mapInArrow(run, target)
+    return docs.select("doc_id", "text").mapInArrow(run, target)
 
 
-def _summaries(ids: np.ndarray, _: np.ndarray, sets: list[np.ndarray]) -> list:
+def _summaries(ids: np.ndarray, sets: list[np.ndarray]) -> list:
     """Size and a 128-bit digest of each set."""
     high = [int(s.sum()) if len(s) else 0 for s in sets]
     low = [int(mixed(s + np.uint64(11)).sum()) if len(s) else 0 for s in sets]
@@ -114,35 +112,36 @@ def beginnings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def prefixes(sets: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The prefix shingles of each set under one order, and the sets' numbers."""
-    seed, chosen = mixed(np.array([order + 101], np.uint64))[0], []
-    for s in sets:
-        keep = len(s) - (PERCENT * len(s) + 99) // 100 + 1 if len(s) else 0
-        chosen.append(s[np.argpartition(s ^ seed, keep - 1)[:keep]] if keep < len(s) else s)
-    return np.concatenate(chosen), np.repeat(np.arange(len(sets)), [len(c) for c in chosen])
+def prefixes(shingles: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """Which shingles (all sets' in a row) belong to the prefix of their set under one order."""
+    seed = mixed(np.array([order + 101], np.uint64))[0]
+    by_place = np.lexsort((mixed(shingles ^ seed), np.repeat(np.arange(len(sizes)), sizes)))
+    inside = np.zeros(len(shingles), bool)
+    inside[by_place] = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes - (PERCENT * sizes + 99) // 100, sizes)
+    return inside
 
 
-def _candidate_groups(docs: DataFrame, signatures: Callable[[list[np.ndarray]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``node, component``: texts of a group that shared signatures connect; texts alone are left out.
+def _candidate_groups(docs: DataFrame) -> DataFrame:
+    """``node, component``: texts connected by common beginnings; texts alone are left out.
 
-    The texts of a signature form a chain, which takes one row each.  A task first
-    chains its own texts and passes on one of them, so frequent signatures stay small.
+    Every text of a signature is linked to the first, which takes one row each.  A
+    task first links its own texts and passes on one of them, so frequent signatures
+    stay small.
     """
-    def emit(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> list:
-        found, text = signatures(sets)
-        found = mixed(found ^ groups[text].astype(np.uint64))
+    def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
+        found, text = beginnings(sets)
         order = np.argsort(found, kind="stable")
         found, text = found[order], ids[text[order]]
         same = found[1:] == found[:-1]
-        links = np.unique(np.stack([text[:-1][same], text[1:][same]]), axis=1)
         head = np.concatenate([[True], ~same])[: len(found)]
+        first = text[np.maximum.accumulate(np.where(head, np.arange(len(text)), 0))]
+        links = np.unique(np.stack([first[~head], text[~head]]), axis=1)
         before = pa.array(np.concatenate([links[0], np.zeros(head.sum(), np.int64)]), mask=np.arange(links.shape[1] + head.sum()) >= links.shape[1])
         return [np.concatenate([mixed(links[1].astype(np.uint64)), found[head]]).view(np.int64), np.concatenate([links[1], text[head]]), before]
 
-    chain = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
+    group = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
     found = _over_sets(docs, "signature long, doc_id long, before long", emit)
-    links = found.withColumn("before", F.coalesce("before", F.lag("doc_id").over(chain))).where("before != doc_id")
+    links = found.withColumn("before", F.coalesce("before", F.first("doc_id").over(group))).where("before != doc_id")
     return connected_components(materialize(links.select("before", "doc_id").distinct()), "before", "doc_id")
 
 
@@ -152,9 +151,23 @@ def _links(batch: pa.Table) -> pa.Table:
     lists = batch.column("shingles").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     owner = np.repeat(np.arange(len(ids)), sizes)
-    _, token, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    posting = owner[np.argsort(token, kind="stable")]
-    first = np.cumsum(counts) - counts
+    shingles = lists.flatten().to_numpy().view(np.uint64)
+    _, token = np.unique(shingles, return_inverse=True)
+
+    def index(inside: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Texts of each shingle, where its texts begin and how many they are, over some of the entries."""
+        counts = np.bincount(token[inside], minlength=token.max(initial=0) + 1)
+        entries = np.flatnonzero(inside)
+        return inside, owner[entries[np.argsort(token[entries], kind="stable")]], np.cumsum(counts) - counts, counts
+
+    def shared(i: int, table: tuple[np.ndarray, ...]) -> np.ndarray:
+        """How many entries each text has in common with text ``i``."""
+        inside, texts, first, counts = table
+        own = token[ends[i] - sizes[i] : ends[i]][inside[ends[i] - sizes[i] : ends[i]]]
+        own = own[counts[own] > 1]
+        return np.bincount(texts[ranges(first[own], counts[own])], minlength=len(ids))
+
+    filters, whole = [index(prefixes(shingles, sizes, k)) for k in range(ORDERS)], index(np.ones(len(shingles), bool))
     ends = np.cumsum(sizes)
     root = list(range(len(ids)))
 
@@ -163,21 +176,22 @@ def _links(batch: pa.Table) -> pa.Table:
             root[i] = i = root[root[i]]
         return i
 
-    both, found = side.min() != side.max() if len(side) else False, []
+    both = side.min() != side.max() if len(side) else False
     for i in range(len(ids)):
         if both and side[i]:
             continue
-        own = token[ends[i] - sizes[i] : ends[i]]
-        own = own[counts[own] > 1]
-        shared = np.bincount(posting[ranges(first[own], counts[own])], minlength=len(ids))
-        near = 100 * shared >= PERCENT * (sizes[i] + sizes - shared)
+        near = np.logical_and.reduce([shared(i, f) > 0 for f in filters])
         near[i] = False
+        if not near.any():
+            continue
+        common = shared(i, whole)
+        near &= 100 * common >= PERCENT * (sizes[i] + sizes - common)
         for j in np.flatnonzero(near & (side == 1) if both else near).tolist():
             if (a := top(i)) != (b := top(j)):
-                root[a] = b
-                found.append((ids[i], ids[j]))
-    a, b = zip(*found) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                root[max(a, b)] = min(a, b)
+    tops = np.array([top(i) for i in range(len(ids))], np.int64)
+    linked = np.flatnonzero(tops != np.arange(len(ids)))
+    return pa.table({"a": ids[tops[linked]], "b": ids[linked]})
 
 
 def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -186,7 +200,7 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Small groups share a task.  A large group is cut into blocks, and each pair of
     blocks is compared in a task of its own.
     """
-    def emit(ids: np.ndarray, _: np.ndarray, sets: list[np.ndarray]) -> list:
+    def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         return [ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))]
 
@@ -206,7 +220,7 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.groupBy("pack", "i", "j").applyInArrow(_links, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts with
@@ -214,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
     have no shingles and no links.  Rows that repeat an id count as one document.
     Rows without an id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("group"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     rows = materialize(_over_sets(docs, "doc_id long, n_shingles long, high long, low long", _summaries))
     digest = ["n_shingles", "high", "low"]
     classes = materialize(rows.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id")))
@@ -223,12 +237,7 @@ def near_duplicate_groups(docs: DataFrame, orders: int = ORDERS) -> DataFrame:
     single = without(single, materialize(copies))
     kept = classes.select(F.col("class_id").alias("node"), "n_shingles")
 
-    groups = materialize(_candidate_groups(single, beginnings))
-    for order in range(orders):
-        here = broadcast_if_small(groups, byte_limit=32 << 20)
-        single = single.drop("group").join(here, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("group"), "text")
-        groups = materialize(_candidate_groups(single, partial(prefixes, order=order)))
-    groups = materialize(groups.join(kept, "node"))
+    groups = materialize(_candidate_groups(single).join(kept, "node"))
     components = connected_components(materialize(_verified(single, groups)), "a", "b")
     final = materialize(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "class_id").alias("component_id")))
