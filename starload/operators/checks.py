@@ -142,8 +142,3 @@ def reconcile_totals(wide: DataFrame, long: DataFrame, periods: Sequence[int], m
         cols += [F.col(f"wide_{name}"), lc.alias(f"long_{name}")]
         match = match & (F.col(f"wide_{name}") == lc)
     return joined.select(*cols, match.alias("matches"))
-
-
-def row_count(df: DataFrame) -> int:
-    """Rows of ``df`` (an action)."""
-    return df.count()

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from starload.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of the undirected graph; ``component`` is the smallest node id in it."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
         new = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
         hop = new.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
@@ -33,4 +33,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

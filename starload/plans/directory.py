@@ -36,8 +36,9 @@ def _snapshot_dates(rows: DataFrame) -> list[dt.date]:
 
 def school_conference_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each school's (conference, type) across snapshots, as a slowly changing dimension."""
-    rows = A.directory_from_files(spark, folder).where(F.col("school_name").isNotNull())
-    latest = rows.agg(F.max("snapshot_date").alias("_latest"))
+    listed = A.directory_from_files(spark, folder)
+    latest = listed.agg(F.max("snapshot_date").alias("_latest"))  # rows without a name count here
+    rows = listed.where(F.col("school_name").isNotNull())
     per = rows.groupBy(*TRIPLE).agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),

@@ -1,8 +1,9 @@
 """The star-schema warehouse: typed tables in a catalog namespace, appended by column name.
 
 Tables are Parquet tables with declared types (``VARCHAR(n)`` and ``CHAR(1)``
-included, which Spark enforces on write) created at an explicit location, so
-dropping them never deletes data.  Spark's catalog cannot enforce primary or
+included, which Spark enforces on write) created at an explicit location.
+Dropping a table keeps its files; resetting the star drops the whole database
+and its files.  Spark's catalog cannot enforce primary or
 foreign keys on Parquet tables; the loads run :mod:`starload.operators.checks`
 before they write.  A JDBC database can be read or appended instead by passing
 ``jdbc={"url": ..., "properties": {...}}``.

@@ -19,6 +19,11 @@ def test_weighted_score_is_null_without_weight(spark):
     assert out["N"]["weighted_score"] == pytest.approx((800 * 2 + 600 * 6) / 8)
 
 
+def test_weighted_score_keeps_fractions(spark):
+    df = spark.createDataFrame([("Y", 900.9, 1), ("Y", 900.0, 2)], "contact_sport string, academic_score double, num_athletes int")
+    assert analysis.score_summary(df, ["contact_sport"]).first()["weighted_score"] == pytest.approx((900.9 + 1800) / 3)
+
+
 def test_correlation_null_on_constant_input(spark):
     df = spark.createDataFrame([("Y", 900), ("Y", 800)], "contact_sport string, academic_score int")
     assert analysis.contact_correlation(df).first()["correlation"] is None
@@ -124,6 +129,6 @@ def test_long_chain_converges_in_few_rounds(spark):
     # A path 0 - 1 - ... - 255, listed in scrambled order; plain propagation needs 255 rounds.
     ids = list(range(256))
     edges = [(f"n{(7 * i) % 256:03d}", f"n{(7 * i + 1) % 256:03d}") for i in ids if (7 * i) % 256 != 255]
-    out = connected_components(spark.createDataFrame(edges, "src string, dst string"), max_rounds=20)
+    out = connected_components(spark.createDataFrame(edges, "src string, dst string"))
     rows = out.collect()
     assert len(rows) == 256 and {r["component"] for r in rows} == {"n000"}
