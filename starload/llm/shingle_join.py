@@ -146,7 +146,8 @@ def _candidate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _links(batch: pa.Table) -> pa.Table:
-    """A spanning forest of the links between the texts of one block pair."""
+    """Each linked text of one block pair with the smallest id that links lead to there."""
+    batch = batch.sort_by("doc_id")
     ids, side = batch.column("doc_id").to_numpy(), batch.column("side").to_numpy()
     lists = batch.column("shingles").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
@@ -194,8 +195,8 @@ def _links(batch: pa.Table) -> pa.Table:
     return pa.table({"a": ids[tops[linked]], "b": ids[linked]})
 
 
-def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between texts of the same group, as a spanning forest of each block pair.
+def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, component`` for the texts that links lead from one to another, inside the groups.
 
     Small groups share a task.  A large group is cut into blocks, and each pair of
     blocks is compared in a task of its own.
@@ -217,7 +218,10 @@ def _verified(docs: DataFrame, groups: DataFrame) -> DataFrame:
     pairs = sets.withColumn("other", other).select(
         "pack", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "shingles")
-    return pairs.groupBy("pack", "i", "j").applyInArrow(_links, "a long, b long")
+    links = materialize(pairs.groupBy("pack", "i", "j").applyInArrow(_links, "a long, b long"))
+    if placed.where("blocks > 1").isEmpty():  # every group was compared in one task, which has seen all of its links
+        return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return connected_components(links, "a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     kept = classes.select(F.col("class_id").alias("node"), "n_shingles")
 
     groups = materialize(_candidate_groups(single).join(kept, "node"))
-    components = connected_components(materialize(_verified(single, groups)), "a", "b")
+    components = _linked(single, groups)
     final = materialize(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "class_id").alias("component_id")))
     return rows.join(final.hint("merge"), digest, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
