@@ -5,27 +5,31 @@ only if merging their joined text keeps the border between them.  So one pass
 stores the last piece of each prefix: of the pieces that end there (found by an
 automaton), the one that is compatible with the last piece of the prefix before
 it.  Walking back from the end then recovers the whole encoding.  The result is
-that of the merge procedure, without any merging.  New words are taken in sorted
-order, so that each goes on from the prefix that it shares with the one before.
+that of the merge procedure, without any merging.
+
+Texts are cut into words wherever no piece could reach across, and each distinct
+word is encoded once.  New words are taken in sorted order, so that each goes on
+from the prefix that it shares with the one before.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starload.llm.text import pieces, table
+from starload.llm.text import Piece, pieces, table
 
 SPACE = "▁"
-"""Stands for a space in pieces; no piece has it after another character, so words are encoded one by one."""
+"""Stands for a space in pieces."""
 
-CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHED_WORDS = 400_000
 BYTES_AT_ONCE = 4 << 20
 
@@ -53,6 +57,12 @@ class Vocabulary:
         self.pieces = {i: model.id_to_piece(i) for i in ids if i not in set(special)}
         order = sorted(self.pieces, key=lambda i: (-model.get_score(i), i))
         self.rank = {i: r for r, i in enumerate(order)}
+        # Whether two neighbouring bytes of a text can belong to one piece; characters stay whole.
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[:, 0x80:0xC0] = True
+        for piece in self.pieces.values():
+            data = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            self.joined[data[:-1], data[1:]] = True
 
 
 class Codec:
@@ -63,10 +73,11 @@ class Codec:
         self.id_of = {p: i for i, p in vocabulary.pieces.items()}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[str, bytes] = {}
         self.packed = [i.to_bytes(4, "little") for i in range(vocabulary.highest + 1)]
-        self.raw = {i: bytes([b]) for b, i in vocabulary.bytes.items()}
-        self.shown = {i: p.replace(SPACE, " ") for i, p in vocabulary.pieces.items()} | {vocabulary.unknown: " ⁇ "}
+        shown = {i: p.replace(SPACE, " ").encode() for i, p in vocabulary.pieces.items()} | {vocabulary.unknown: " ⁇ ".encode()}
+        shown |= {i: bytes([b]) for b, i in vocabulary.bytes.items()}
+        self.shown = pa.array([shown.get(i, b"") for i in range(vocabulary.highest + 1)])
         for piece, i in self.id_of.items():
             # A piece that merging never yields is in no encoding.
             if len(piece) == 1 or (split := self._last_merge(piece)) is not None:
@@ -134,7 +145,7 @@ class Codec:
                 used_b, b = rank[b], split_b[0]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Store packed ids, and the text that they decode to, for new words."""
+        """Store the packed ids of new words."""
         pairs, packed = self.pairs, self.packed
         previous, nodes, last = "", [self.root], [None]
         for word in sorted(words):
@@ -168,7 +179,7 @@ class Codec:
                     ids.append(found[0])
                     end -= found[1]
             ids.reverse()
-            self.words[word] = b"".join([packed[i] for i in ids]), self.decode(ids)
+            self.words[word] = b"".join([packed[i] for i in ids])
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids inside a word; runs of byte pieces are read as UTF-8."""
@@ -177,16 +188,39 @@ class Codec:
         except KeyError:
             return b"".join([self.raw[i] if i in self.raw else self.shown[i].encode() for i in ids]).decode("utf-8", "replace")
 
-    def texts(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """Packed ids with begin and end marks, and the decoded text, for each text."""
+    def encode(self, piece: Piece) -> pa.Array:
+        """Packed ids of each text of ``piece``."""
+        begins = np.ones(len(piece.data) + 1, bool)
+        begins[1:-1] = ~self.v.joined[piece.data[:-1], piece.data[1:]] if len(piece.data) else False
+        begins[piece.offsets] = True
+        edges = np.flatnonzero(begins).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(piece.data)).dictionary_encode()
+        distinct = [w.replace(" ", SPACE) for w in words.dictionary.to_pylist()]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        split = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.learn(set().union(*split) - self.words.keys())
-        begin, end, known = self.packed[self.v.begin], self.packed[self.v.end], self.words
-        for words in split:
-            done = [known[w] for w in words]
-            yield b"".join([begin, *[d[0] for d in done], end]), "".join([d[1] for d in done])[1:]
+        self.learn(set(distinct) - self.words.keys())
+        known = pa.array([self.words[w] for w in distinct], pa.binary())
+        return _joined(known.take(words.indices), np.searchsorted(edges, piece.offsets))
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each row of packed ids; byte pieces must form whole characters."""
+        _, offsets, data = packed.buffers()
+        rows = np.frombuffer(offsets, np.int32) // 4
+        ids = np.frombuffer(data, np.uint32, rows[-1]) if rows[-1] else np.zeros(0, np.uint32)
+        return _joined(self.shown.take(pa.array(ids)), rows).cast(pa.string())
+
+
+def _joined(values: pa.Array, rows: np.ndarray) -> pa.Array:
+    """Text ``i`` as the values ``rows[i]:rows[i + 1]`` in a row; the values already lie side by side."""
+    _, offsets, data = values.buffers()
+    ends = np.frombuffer(offsets, np.int32)[rows] if len(values) else np.zeros(len(rows), np.int32)
+    return pa.Array.from_buffers(values.type, len(rows) - 1, [None, pa.py_buffer(ends), data])
+
+
+@lru_cache(maxsize=1)
+def _codec(vocabulary: Vocabulary) -> Codec:
+    """One codec for all tasks that a worker process runs with the same vocabulary."""
+    return Codec(vocabulary)
 
 
 def encode_decode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -198,12 +232,18 @@ def encode_decode(docs: DataFrame, model_file: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
+        begin, end = codec.packed[codec.v.begin], codec.packed[codec.v.end]
         for batch in batches:
-            for piece in pieces(batch.column("text"), BYTES_AT_ONCE):
-                part = batch.slice(piece.first, len(piece.offsets) - 1)
-                ids, decoded = zip(*codec.texts([t or "" for t in part.column("text").to_pylist()]))
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
+            text = pc.replace_substring(pc.fill_null(batch.column("text"), ""), SPACE, " ")
+            # A text that is not empty is encoded with a space before it, which decoding removes.
+            text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(" ", text, ""))
+            for piece in pieces(text, BYTES_AT_ONCE):
+                ids = codec.encode(piece)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").slice(piece.first, len(ids)),
+                    "ids": pc.binary_join_element_wise(begin, ids, end, b""),
+                    "decoded": pc.utf8_slice_codeunits(codec.decode(ids), 1)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
 
