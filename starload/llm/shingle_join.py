@@ -31,6 +31,8 @@ from starload.session import broadcast_if_small, materialize
 WORDS, PERCENT, ORDERS = 4, 85, 2
 BLOCK_SHINGLES = 1_000_000
 """Shingles that one task compares with each other at once."""
+LINKS_AT_ONCE = 1_000_000
+"""Up to so many links, one task finds the components of all of them."""
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SPACES)] = False
@@ -121,6 +123,27 @@ def prefixes(shingles: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
     return inside
 
 
+def _smallest_reachable(links: pa.Table) -> pa.Table:
+    """Each node with the smallest one that links lead to: joins the tops of linked trees, then flattens the trees."""
+    a, b = (links.column(name).to_numpy() for name in ("a", "b"))
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    top = np.arange(len(nodes))
+    while True:
+        one, other = top[ends[: len(a)]], top[ends[len(a) :]]
+        if (one == other).all():
+            return pa.table({"node": nodes, "component": nodes[top]})
+        np.minimum.at(top, np.maximum(one, other), np.minimum(one, other))
+        while (top != top[top]).any():
+            top = top[top]
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``node, component`` of the links ``a, b``, in one step where a count proves them few and in joined rounds beyond that."""
+    if links.count() > LINKS_AT_ONCE:
+        return connected_components(links, "a", "b")
+    return materialize(links.withColumn("step", F.lit(0)).groupBy("step").applyInArrow(_smallest_reachable, "node long, component long"))
+
+
 def _candidate_groups(docs: DataFrame) -> DataFrame:
     """``node, component``: texts connected by common beginnings; texts alone are left out.
 
@@ -142,7 +165,7 @@ def _candidate_groups(docs: DataFrame) -> DataFrame:
     group = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
     found = _over_sets(docs, "signature long, doc_id long, before long", emit)
     links = found.withColumn("before", F.coalesce("before", F.first("doc_id").over(group))).where("before != doc_id")
-    return connected_components(materialize(links.select("before", "doc_id").distinct()), "before", "doc_id")
+    return _components(materialize(links.select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()))
 
 
 def _links(batch: pa.Table) -> pa.Table:
@@ -221,7 +244,7 @@ def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
     links = materialize(pairs.groupBy("pack", "i", "j").applyInArrow(_links, "a long, b long"))
     if placed.where("blocks > 1").isEmpty():  # every group was compared in one task, which has seen all of its links
         return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    return connected_components(links, "a", "b")
+    return _components(links)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
