@@ -69,6 +69,15 @@ def test_similar_sets_share_a_beginning():
             assert set(signatures[owner == 0]) & set(signatures[owner == 1])
 
 
+def test_components_in_one_step_equal_those_in_rounds(spark, monkeypatch):
+    links = spark.createDataFrame([(k, k + 1) for k in range(9, 20)] + [(5, 30), (30, 12), (40, 41), (40, 41), (-3, 42)], "a long, b long")
+    expected = {(k, 5) for k in [5, 30, *range(9, 21)]} | {(40, 40), (41, 40), (-3, -3), (42, -3)}
+    assert {tuple(r) for r in shingle_join._components(links).collect()} == expected
+    monkeypatch.setattr(shingle_join, "LINKS_AT_ONCE", 0)
+    assert {tuple(r) for r in shingle_join._components(links).collect()} == expected
+    assert shingle_join._components(links.limit(0)).count() == 0
+
+
 def test_repeated_passages_equal_all_windows(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen: dict[bytes, int] = {}
