@@ -12,6 +12,11 @@ dictionary's suffix order:
   copies and repetitive text never reach the level of single windows;
 - only of phrases that differ although their triggers agree, mostly at the ends
   of passages, the single windows are sorted and compared with their neighbours.
+
+Phrases and windows that repeat within the block of texts a task looks at are
+found there: they leave as merged spans, and one row stands for them in the
+sort.  A passage in a third of all texts, or a long run of one character, then
+costs one row per block.
 """
 
 from __future__ import annotations
@@ -80,18 +85,41 @@ def phrases(piece: Piece) -> tuple[np.ndarray, ...]:
     return text, begin - piece.offsets[text], end - begin, grams[anchor], content
 
 
+def _one_per_class(ids: np.ndarray, text: np.ndarray, first: np.ndarray, more: np.ndarray,
+                   known: np.ndarray, group: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
+    """One row per ``group`` and ``member`` hash of a piece, and a ``span`` row per run of those found more than once.
+
+    The input is sorted by text and position.  A span row has a group of its own.
+    """
+    _, kept, label, counts = np.unique(mixed(group ^ mixed(member)), return_index=True, return_inverse=True, return_counts=True)
+    repeated = counts[label] > 1
+    covered = np.flatnonzero(repeated & ~known)
+    start, end, owner = first[covered], (first + more)[covered] + LENGTH, text[covered]
+    fresh = np.ones(len(covered) + 1, bool)
+    fresh[1:-1] = (owner[1:] != owner[:-1]) | (start[1:] > end[:-1])
+    start, end, owner = start[fresh[:-1]], end[fresh[1:]], ids[owner[fresh[:-1]]]
+    spread = mixed(mixed(owner.astype(np.uint64)) + start.astype(np.uint64))
+    columns = {
+        "doc_id": (ids[text[kept]], owner), "first": (first[kept], start), "more": (more[kept], end - start - LENGTH),
+        "known": ((known | repeated)[kept], np.ones(len(start), bool)), "span": (np.zeros(len(kept), bool), np.ones(len(start), bool)),
+        "group": (group[kept].view(np.int64), spread.view(np.int64)), "member": (member[kept].view(np.int64), np.zeros(len(start), np.int64))}
+    return pa.RecordBatch.from_pydict({name: np.concatenate(parts) for name, parts in columns.items()})
+
+
+CLASSES = "doc_id long, first long, more long, known boolean, span boolean, group long, member long"
+
+
 def _phrases_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases, grouped by trigger, with their content."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for piece in pieces(batch.column("text")):
             text, first, more, trigger, content = phrases(piece)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (ids[piece.first + text], first, more, trigger.view(np.int64), content.view(np.int64))],
-                ["doc_id", "first", "more", "trigger", "content"])
+            yield _one_per_class(ids[piece.first :], text, first, more, np.zeros(len(text), bool), trigger, content)
 
 
 def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the single windows of the phrases listed with each text."""
+    """The single windows of the phrases listed with each text, grouped by content, with their trigger."""
     for batch in batches:
         ids, listed = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("phrases")
         for piece in pieces(batch.column("text")):
@@ -100,10 +128,9 @@ def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, more, trigger, known = (c.to_numpy(zero_copy_only=False) for c in part.flatten().flatten())
             start = ranges(first + piece.offsets[text], more + 1)
             phrase = np.repeat(np.arange(len(text)), more + 1)
-            window = Hashes(piece).of(start, start + LENGTH).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (window, trigger[phrase], ids[piece.first + text[phrase]], start - piece.offsets[text[phrase]], known[phrase])],
-                ["window", "trigger", "doc_id", "first", "known"])
+            yield _one_per_class(
+                ids[piece.first :], text[phrase], start - piece.offsets[text[phrase]], np.zeros(len(start), np.int64),
+                known[phrase].astype(bool), Hashes(piece).of(start, start + LENGTH), trigger[phrase].view(np.uint64))
 
 
 def _with_lists(docs: DataFrame, rows: DataFrame, how: str, name: str, columns: list[str]) -> DataFrame:
@@ -115,22 +142,19 @@ def _with_lists(docs: DataFrame, rows: DataFrame, how: str, name: str, columns:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: the maximal byte runs covered by strings of ``LENGTH`` bytes that also start elsewhere."""
-    order = Window.partitionBy("trigger").orderBy("content")
-    found = docs.mapInArrow(_phrases_of, "doc_id long, first long, more long, trigger long, content long")
-    found = found.withColumns({"before": F.lag("content").over(order), "after": F.lead("content").over(order)})
-    found = materialize(found.where("before is not null or after is not null").withColumn(
-        "known", F.coalesce(F.col("content") == F.col("before"), F.lit(False)) | F.coalesce(F.col("content") == F.col("after"), F.lit(False))))
-    # One or two phrases stand for all equal ones when others with their trigger differ.
-    unclear = found.where("before != content or after != content").select("doc_id", "first", "more", "trigger", "known")
+    order = Window.partitionBy("span", "group").orderBy("member")
+    beside = {"before": F.lag("member").over(order), "after": F.lead("member").over(order)}
+    equal = F.coalesce(F.col("member") == F.col("before"), F.lit(False)) | F.coalesce(F.col("member") == F.col("after"), F.lit(False))
 
-    near = Window.partitionBy("window").orderBy("trigger")
-    windows = _with_lists(docs, unclear, "inner", "phrases", ["first", "more", "trigger", "known"]).mapInArrow(
-        _windows_of, "window long, trigger long, doc_id long, first long, known boolean")
-    single = windows.withColumns({"before": F.lag("trigger").over(near), "after": F.lead("trigger").over(near)}).where(
-        "not known and (trigger = before or trigger = after)")
+    found = docs.mapInArrow(_phrases_of, CLASSES).withColumns(beside)
+    found = materialize(found.where("span or before is not null or after is not null").withColumn("known", F.col("known") | equal))
+    # One or two phrases stand for all equal ones when others with their trigger differ.
+    unclear = found.where("before != member or after != member").select("doc_id", "first", "more", F.col("group").alias("trigger"), "known")
+    windows = _with_lists(docs, unclear, "inner", "phrases", ["first", "more", "trigger", "known"]).mapInArrow(_windows_of, CLASSES)
+    single = windows.withColumns(beside).where(F.col("span") | (~F.col("known") & equal))
 
-    covered = found.where("known").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + LENGTH).alias("end"))
-    covered = covered.unionByName(single.select("doc_id", F.col("first").alias("start"), (F.col("first") + LENGTH).alias("end")))
+    covered = found.where("known").unionByName(single).select(
+        "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("more") + LENGTH).alias("end"))
     along = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     runs = covered.withColumn("fresh", (F.col("start") > F.coalesce(reach, F.lit(-1))).cast("int"))
@@ -159,10 +183,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Every byte goes that lies in a string of ``LENGTH`` bytes which also starts at
     another place in the corpus, in the same text or another, overlaps included; no
     occurrence is spared.  Null counts as empty, and shorter texts stay whole.
-    Ids must be distinct; rows that repeat an id have to repeat its text.
+    Ids must be distinct; rows that repeat an id have to repeat its text.  Rows
+    without an id stay whole and are not compared with others.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = materialize(repeated_spans(docs))
+    spans = materialize(repeated_spans(docs.where("doc_id is not null")))
     return _with_lists(docs, spans, "left", "spans", ["start", "end"]).mapInArrow(
         _cut, "doc_id long, spans array<struct<start long, end long>>, kept binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,19 +79,31 @@ def test_components_in_one_step_equal_those_in_rounds(spark, monkeypatch):
     assert shingle_join._components(links.limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_all_windows(docs, texts):
+def without_repeats(texts: dict[int, str | None]) -> dict[int, bytes]:
+    """What is left of each text when every 200-byte string that starts more than once is removed."""
     data = {i: (t or "").encode() for i, t in texts.items()}
-    seen: dict[bytes, int] = {}
-    for t in data.values():
-        for k in range(len(t) - 199):
-            seen[t[k : k + 200]] = seen.get(t[k : k + 200], 0) + 1
-    out = rows(repeated_passages.remove_repeated_passages(docs))
+    seen = Counter(t[k : k + 200] for t in data.values() for k in range(len(t) - 199))
+    kept = {}
     for i, t in data.items():
         gone = np.zeros(len(t), bool)
         for k in range(len(t) - 199):
             if seen[t[k : k + 200]] > 1:
                 gone[k : k + 200] = True
-        assert bytes(out[i]["kept"]) == np.frombuffer(t, np.uint8)[~gone].tobytes(), i
+        kept[i] = np.frombuffer(t, np.uint8)[~gone].tobytes()
+    return kept
+
+
+def test_repeated_passages_equal_all_windows(docs, texts):
+    out = rows(repeated_passages.remove_repeated_passages(docs))
+    assert {i: bytes(r["kept"]) for i, r in out.items()} == without_repeats(texts)
+
+
+def test_long_runs_and_frequent_passages(spark):
+    notice = " ".join(f"clause{k}" for k in range(40))
+    made = {1: "a" * 5000, 2: "b" + "a" * 250, 3: None, 4: "ab" * 150 + "c"} | {i: f"intro{i} {notice} end{i}" for i in range(10, 60)}
+    frame = spark.createDataFrame([*made.items(), (None, notice)], "doc_id long, text string").repartition(2)
+    out = {i: bytes(r["kept"]) for i, r in rows(repeated_passages.remove_repeated_passages(frame)).items()}
+    assert out == without_repeats(made) | {None: notice.encode()}
 
 
 def test_benchmark_windows_equal_brute_force(spark, docs, texts):
