@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.keys import encode_key
-from starload.operators.incremental import first_per_key, new_records
+from starload.operators.incremental import first_per_key, last_per_key, new_records
 from starload.operators.reshape import union_all
 from starload.operators.versions import change_history, latest_versions
 from starload.plans import athletics as A
@@ -106,9 +106,13 @@ def approx_distinct_teams_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ versions
 
-def team_versions(spark: SparkSession, folder: str) -> DataFrame:
+def team_versions(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
     """All versions of every team-year: main-file long rows, then each distinct delivered line's long rows.
 
+    A delivered line holds all years of its team, so a team's last line has the
+    last delivered version of every year.  With ``latest_only`` that line is chosen
+    before lines are unpivoted, and the others are left out.
+
     Columns: the key, the measures, ``file_name``, ``line_number``, ``received_at``
     (null for the main file) and the ordering columns ``_src`` (0 main, 1 delivery),
     ``_s`` and ``_a`` (the main file's tie-break on score, then athletes, nulls lowest).
@@ -120,7 +124,8 @@ def team_versions(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("academic_score").cast("bigint"), F.lit(-(2**62))).alias("_s"),
         F.coalesce(F.col("num_athletes").cast("bigint"), F.lit(-(2**62))).alias("_a"),
     )
-    lines = A.read_source(spark, folder, "score_deliveries").dropDuplicates(LINE_KEY)
+    lines = A.read_source(spark, folder, "score_deliveries")
+    lines = last_per_key(A.parse_labels(lines), A.TEAM_KEY, DELIVERY_ORDER) if latest_only else lines.dropDuplicates(LINE_KEY)
     sent = A.long_rows(lines, ("file_name", "line_number", "received_at")).select(
         *A.TEAM_YEAR_KEY, "num_athletes", "academic_score", "file_name", "line_number", "received_at",
         F.lit(1).alias("_src"), F.lit(0).cast("bigint").alias("_s"), F.lit(0).cast("bigint").alias("_a"),
