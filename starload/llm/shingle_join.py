@@ -28,7 +28,11 @@ from starload.llm.text import SPACES, Piece, byte_values, find_words, mixed, pie
 from starload.operators.entities import connected_components
 from starload.session import broadcast_if_small, materialize
 
-WORDS, PERCENT, ORDERS = 4, 85, 2
+WORDS, PERCENT = 4, 85
+"""Words of a shingle and least similarity of linked texts, unless the caller names others."""
+CORPUS_WORDS, CORPUS_PERCENT = 5, 80
+"""The same for the removal of near duplicates from a corpus, which also takes looser copies, such as a text with a long addition."""
+ORDERS = 2
 BLOCK_SHINGLES = 1_000_000
 """Shingles that one task compares with each other at once."""
 LINKS_AT_ONCE = 1_000_000
@@ -41,7 +45,7 @@ VALUES = byte_values(lower=True)
 Emit = Callable[[np.ndarray, list[np.ndarray]], list]
 
 
-def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
+def shingle_sets(piece: Piece, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle, one without words has none."""
     words = find_words(piece, IS_WORD, VALUES)
     factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
@@ -55,8 +59,8 @@ def shingle_sets(piece: Piece, size: int = WORDS) -> Iterator[np.ndarray]:
             yield mixed((few * factors[: len(few)]).sum(keepdims=True) + np.uint64(len(few))) if len(few) else few
 
 
-def _over_sets(docs: DataFrame, schema: str, emit: Emit) -> DataFrame:
-    """Apply ``emit`` to the ids and shingle sets of bounded pieces of ``docs``; it returns one array per column."""
+def _over_sets(docs: DataFrame, schema: str, words: int, emit: Emit) -> DataFrame:
+    """Apply ``emit`` to the ids and sets of ``words``-word shingles of bounded pieces of ``docs``; it returns one array per column."""
     target = docs.sparkSession.createDataFrame([], schema).schema
     names = target.names
 
@@ -64,7 +68,7 @@ def _over_sets(docs: DataFrame, schema: str, emit: Emit) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for piece in pieces(batch.column("text")):
-                columns = emit(ids[piece.first : piece.first + len(piece.offsets) - 1], list(shingle_sets(piece)))
+                columns = emit(ids[piece.first : piece.first + len(piece.offsets) - 1], list(shingle_sets(piece, words)))
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
     return docs.select("doc_id", "text").mapInArrow(run, target)
@@ -77,30 +81,30 @@ def _summaries(ids: np.ndarray, sets: list[np.ndarray]) -> list:
     return [ids, np.array([len(s) for s in sets], np.int64), np.array(high, np.uint64).view(np.int64), np.array(low, np.uint64).view(np.int64)]
 
 
-def _size_bounds(largest: int) -> np.ndarray:
+def _size_bounds(largest: int, percent: int) -> np.ndarray:
     """Lower bounds of size classes such that similar sets lie in the same class or in neighbouring ones."""
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // PERCENT + 1)
-    return np.array([*bounds, bounds[-1] * 100 // PERCENT + 1, 1 << 62])
+        bounds.append(bounds[-1] * 100 // percent + 1)
+    return np.array([*bounds, bounds[-1] * 100 // percent + 1, 1 << 62])
 
 
-def beginnings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def beginnings(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of how each set begins under every order, and the sets' numbers.
 
     Sets of neighbouring size classes use the larger one's orders, so a set has the
     signatures of its own class and of the next.  An order whose class of shingles
     a set lacks says nothing; where so many are missing that a similar set could
-    agree on those alone, the set gets one more signature.
+    agree on those alone, the set's prefix shingles are signatures as well.
     """
     sizes = np.array([len(s) for s in sets])
-    bounds = _size_bounds(int(sizes.max(initial=1)))
+    bounds = _size_bounds(int(sizes.max(initial=1)), percent)
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     place, content = mixed(shingles ^ np.uint64(0x5DEECE66D)), mixed(shingles + np.uint64(77))
-    found = []
+    found, sparse = [], np.zeros(len(sets), bool)
     for step in (0, 1):
         level = np.searchsorted(bounds, sizes, "right") - 1 + step
-        most = 2 * (100 - PERCENT) * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) // (100 + PERCENT)
+        most = 2 * (100 - percent) * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) // (100 + percent)
         orders = most + 1 + most // 16 + (most > 0)
         first = np.cumsum(orders) - orders
         slot = first[owner] + (place % orders[owner].astype(np.uint64)).astype(np.int64)
@@ -109,17 +113,20 @@ def beginnings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         text, order = owner[by_slot[cuts]], slot[by_slot[cuts]]
         key = ((order - first[text]) << 20 | level[text]).astype(np.uint64)
         found.append((mixed(np.add.reduceat(content[by_slot], cuts) ^ mixed(key)) if len(cuts) else content, text))
-        lacking = np.flatnonzero((sizes > 0) & (np.bincount(text, minlength=len(sets)) <= most))
-        found.append((mixed(level[lacking].astype(np.uint64)), lacking))
+        # A similar set has at most 100 / percent times the size, so it differs in no more than this many shingles.
+        sparse |= np.bincount(text, minlength=len(sets)) <= np.minimum(most, sizes * (100 - percent) // percent)
+    few = sparse[owner]
+    first_few = prefixes(shingles[few], sizes[sparse], 0, percent)
+    found.append((mixed(shingles[few][first_few] + np.uint64(177)), owner[few][first_few]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def prefixes(shingles: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+def prefixes(shingles: np.ndarray, sizes: np.ndarray, order: int, percent: int) -> np.ndarray:
     """Which shingles (all sets' in a row) belong to the prefix of their set under one order."""
     seed = mixed(np.array([order + 101], np.uint64))[0]
     by_place = np.lexsort((mixed(shingles ^ seed), np.repeat(np.arange(len(sizes)), sizes)))
     inside = np.zeros(len(shingles), bool)
-    inside[by_place] = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes - (PERCENT * sizes + 99) // 100, sizes)
+    inside[by_place] = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes - (percent * sizes + 99) // 100, sizes)
     return inside
 
 
@@ -144,7 +151,7 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(links.withColumn("step", F.lit(0)).groupBy("step").applyInArrow(_smallest_reachable, "node long, component long"))
 
 
-def _candidate_groups(docs: DataFrame) -> DataFrame:
+def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, component``: texts connected by common beginnings; texts alone are left out.
 
     Every text of a signature is linked to the first, which takes one row each.  A
@@ -152,7 +159,7 @@ def _candidate_groups(docs: DataFrame) -> DataFrame:
     stay small.
     """
     def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
-        found, text = beginnings(sets)
+        found, text = beginnings(sets, percent)
         order = np.argsort(found, kind="stable")
         found, text = found[order], ids[text[order]]
         same = found[1:] == found[:-1]
@@ -163,12 +170,12 @@ def _candidate_groups(docs: DataFrame) -> DataFrame:
         return [np.concatenate([mixed(links[1].astype(np.uint64)), found[head]]).view(np.int64), np.concatenate([links[1], text[head]]), before]
 
     group = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
-    found = _over_sets(docs, "signature long, doc_id long, before long", emit)
+    found = _over_sets(docs, "signature long, doc_id long, before long", words, emit)
     links = found.withColumn("before", F.coalesce("before", F.first("doc_id").over(group))).where("before != doc_id")
     return _components(materialize(links.select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()))
 
 
-def _links(batch: pa.Table) -> pa.Table:
+def _links(batch: pa.Table, percent: int) -> pa.Table:
     """Each linked text of one block pair with the smallest id that links lead to there."""
     batch = batch.sort_by("doc_id")
     ids, side = batch.column("doc_id").to_numpy(), batch.column("side").to_numpy()
@@ -191,7 +198,7 @@ def _links(batch: pa.Table) -> pa.Table:
         own = own[counts[own] > 1]
         return np.bincount(texts[ranges(first[own], counts[own])], minlength=len(ids))
 
-    filters, whole = [index(prefixes(shingles, sizes, k)) for k in range(ORDERS)], index(np.ones(len(shingles), bool))
+    filters, whole = [index(prefixes(shingles, sizes, k, percent)) for k in range(ORDERS)], index(np.ones(len(shingles), bool))
     ends = np.cumsum(sizes)
     root = list(range(len(ids)))
 
@@ -209,7 +216,7 @@ def _links(batch: pa.Table) -> pa.Table:
         if not near.any():
             continue
         common = shared(i, whole)
-        near &= 100 * common >= PERCENT * (sizes[i] + sizes - common)
+        near &= 100 * common >= percent * (sizes[i] + sizes - common)
         for j in np.flatnonzero(near & (side == 1) if both else near).tolist():
             if (a := top(i)) != (b := top(j)):
                 root[max(a, b)] = min(a, b)
@@ -218,7 +225,7 @@ def _links(batch: pa.Table) -> pa.Table:
     return pa.table({"a": ids[tops[linked]], "b": ids[linked]})
 
 
-def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _linked(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, component`` for the texts that links lead from one to another, inside the groups.
 
     Small groups share a task.  A large group is cut into blocks, and each pair of
@@ -236,27 +243,28 @@ def _linked(docs: DataFrame, groups: DataFrame) -> DataFrame:
     placed = placed.withColumn("block", F.pmod(F.xxhash64("_node"), F.col("blocks")))
     wanted = broadcast_if_small(placed, byte_limit=32 << 20)
     kept = docs.join(wanted.select("_node"), docs["doc_id"] == wanted["_node"], "left_semi")
-    sets = _over_sets(kept, "doc_id long, shingles array<long>", emit).join(wanted, F.col("doc_id") == F.col("_node"))
+    sets = _over_sets(kept, "doc_id long, shingles array<long>", words, emit).join(wanted, F.col("doc_id") == F.col("_node"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select(
         "pack", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "shingles")
-    links = materialize(pairs.groupBy("pack", "i", "j").applyInArrow(_links, "a long, b long"))
+    links = materialize(pairs.groupBy("pack", "i", "j").applyInArrow(lambda batch: _links(batch, percent), "a long, b long"))
     if placed.where("blocks > 1").isEmpty():  # every group was compared in one task, which has seen all of its links
         return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return _components(links)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to.  Texts with
-    equal sets are linked.  Null and empty texts, and texts of white space only,
+    Texts are linked if the Jaccard similarity of their sets of ``words``-word
+    shingles is at least ``percent`` hundredths.  ``component_id`` is the smallest
+    ``doc_id`` that links lead to.  Texts with equal sets are linked.  Null and empty texts, and texts of white space only,
     have no shingles and no links.  Rows that repeat an id count as one document.
     Rows without an id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    rows = materialize(_over_sets(docs, "doc_id long, n_shingles long, high long, low long", _summaries))
+    rows = materialize(_over_sets(docs, "doc_id long, n_shingles long, high long, low long", words, _summaries))
     digest = ["n_shingles", "high", "low"]
     classes = materialize(rows.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("class_id")))
     single = docs.dropDuplicates(["doc_id"]) if rows.count() > rows.select("doc_id").distinct().count() else docs
@@ -264,8 +272,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     single = without(single, materialize(copies))
     kept = classes.select(F.col("class_id").alias("node"), "n_shingles")
 
-    groups = materialize(_candidate_groups(single).join(kept, "node"))
-    components = _linked(single, groups)
+    groups = materialize(_candidate_groups(single, words, percent).join(kept, "node"))
+    components = _linked(single, groups, words, percent)
     final = materialize(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "class_id").alias("component_id")))
     return rows.join(final.hint("merge"), digest, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -273,9 +281,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate texts over all ``documents``."""
-    return near_duplicate_groups(table(spark, folder, "documents"))
+    return near_duplicate_groups(table(spark, folder, "documents"), WORDS, PERCENT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    return without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return without(docs, near_duplicate_groups(docs, CORPUS_WORDS, CORPUS_PERCENT).where("doc_id != component_id"))

@@ -60,6 +60,47 @@ def test_shingle_join_equals_all_pairs(docs, texts):
     assert group[4] == 1 and group[9] == 8
 
 
+def test_corpus_loses_a_text_with_a_long_addition(spark):
+    base = " ".join(f"w{k}" for k in range(500))
+    docs = spark.createDataFrame([(1, base), (2, base + "".join(f" more{k}" for k in range(100)))], "doc_id long, text string")  # similarity 0.832
+    assert {r["component_id"] for r in shingle_join.near_duplicate_groups(docs).collect()} == {1, 2}
+    assert [r["doc_id"] for r in shingle_join.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
+def test_other_shingles_and_limit_equal_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    made = []
+    for _ in range(12):
+        words = [f"t{w}" for w in rng.integers(0, 10**6, int(rng.integers(6, 300)))]
+        made += [" ".join([*words, *(f"end{w}" for w in rng.integers(0, 10**6, int(share * len(words))))]) for share in (0, 0.1, 0.2, 0.24, 0.3)]
+    sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in map(str.split, made)]
+    group = list(range(len(sets)))
+    for _ in range(5):
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= 80 * len(one | other):
+                    group[a] = group[b] = min(group[a], group[b])
+    out = rows(shingle_join.near_duplicate_groups(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), 5, 80))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in out.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_sets_share_no_beginning(percent):
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(1, 1 << 62, size, dtype=np.uint64)) for size in range(2, 900)]
+    signatures, owner = shingle_join.beginnings(sets, percent)
+    assert len(set(signatures.tolist())) == len(set(zip(signatures.tolist(), owner.tolist())))
+
+
+def test_sets_at_the_limit_share_a_beginning():
+    rng = np.random.default_rng(6)
+    for size in [*range(1, 60), 150, 700]:
+        for _ in range(20):
+            a = rng.integers(1, 1 << 62, size + size // 4, dtype=np.uint64)
+            signatures, owner = shingle_join.beginnings([np.unique(a[:size]), np.unique(a)], 80)
+            assert set(signatures[owner == 0]) & set(signatures[owner == 1])
+
+
 def test_similar_sets_share_a_beginning():
     rng = np.random.default_rng(3)
     for size in (7, 12, 40, 150, 700):
