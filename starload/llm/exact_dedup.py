@@ -69,12 +69,16 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document per distinct text; of rows that repeat an id and text, one stays."""
+    """``docs`` with one row per distinct text, also where ids are missing or repeated."""
     verdicts = _fresh_verdicts(docs)
-    left = without(docs, verdicts.where(~F.col("kept")))
-    repeated = verdicts.where("kept").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    again = left.join(repeated.select(F.col("doc_id").alias("_again")), F.col("doc_id").eqNullSafe(F.col("_again")), "left_semi")
-    once = again.withColumn("_digest", text_digest(F.col("text"))).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
-    return without(left, repeated).where(F.col("doc_id").isNotNull()).unionByName(once)
+    dropped = verdicts.where(~F.col("kept")).select("doc_id")
+    unclear = materialize(verdicts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if unclear.isEmpty() and verdicts.where("doc_id is null").isEmpty():
+        return without(docs, dropped)
+    # An id that is missing or repeated does not tell which row stays, so there the text decides as well.
+    asked = docs.join(unclear.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left_semi").unionByName(docs.where("doc_id is null"))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
+    once = (asked.withColumn("_digest", text_digest(F.col("text")))
+            .join(kept, (F.col("_digest") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+            .dropDuplicates(["_digest"]).drop("_digest"))
+    return without(docs.where("doc_id is not null"), dropped.union(unclear)).unionByName(once)

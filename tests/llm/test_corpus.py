@@ -44,6 +44,12 @@ def test_exact_dedup_stage_keeps_one_of_repeated_rows(spark, docs, texts):
     assert out.count() == len(plain)
 
 
+def test_exact_dedup_stage_keeps_texts_without_an_id_beside_repeated_rows(spark):
+    made = [(1, "a"), (1, "a"), (None, "b"), (None, "a"), (2, "c"), (2, "a"), (3, "d")]
+    out = exact_dedup.drop_exact_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "")
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, "a"), (2, "c"), (3, "d"), (None, "b")]
+
+
 def test_shingle_join_equals_all_pairs(docs, texts):
     sets = {}
     for i, t in texts.items():
