@@ -1,9 +1,11 @@
 """License notices found by the Dice coefficient over word pairs.
 
-A unit of text (a line, or a whole text) matches a template when the share of
-common word pairs, 2 * common / (pairs of both), reaches the threshold.  That is
-possible only if neither side has more than (2 - t) / t times the pairs of the
-other, so most units are dismissed by their length before any pair is compared.
+A notice may stand on its own line, inside a sentence or wrapped over lines, so
+each template is compared with stretches of the whole text's words that begin and
+end with one of its word pairs.  A stretch matches when the share of common pairs,
+2 * common / (pairs of both), reaches the threshold t.  That takes t / (2 - t) of the
+template's pairs within (2 - t) / t times its length, so most places are dismissed
+before any stretch is compared.
 """
 
 from __future__ import annotations
@@ -42,40 +44,58 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words; none for fewer than two words."""
+    """Pairs of neighbouring words; none for fewer than two words."""
     n = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _best_from(first: Column) -> Column:
+    """The most similar stretch that begins with entry ``first`` of ``places``; a repeated pair of the template counts once."""
+    start = F.get("places", first)["at"]
+
+    def until(place: Column, k: Column) -> Column:
+        common = F.size(F.array_distinct(F.slice("places", first + 1, k + 1)["pair"]))
+        dice = 2 * common / (place["at"] - start + common - k + F.col("size"))
+        return F.struct(dice.alias("dice"), (-place["at"]).alias("before"), common.alias("common"), start.alias("start"))
+
+    return F.array_max(F.transform(F.slice("places", first + 1, F.col("most")), until))
+
+
+def _apart(found: Column) -> Column:
+    """Matches in text order without overlaps: of two that overlap, the one with more common pairs stays, then the more similar one."""
+    def add(kept: Column, match: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        better = F.struct(match["common"], match["dice"]) > F.struct(last["common"], last["dice"])
+        return (F.when((F.size(kept) == 0) | (last["end"] < match["start"]), F.array_append(kept, match))
+                .when(better, F.array_append(F.slice(kept, F.lit(1), F.size(kept) - 1), match)).otherwise(kept))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, license, n_matches, dice``: each license that a line or the whole text of a document matches.
+    """``doc_id, license, n_matches, dice``: each license with a notice anywhere in a document.
 
-    A unit counts for its most similar template (ties: the first name), ``dice``
-    is the best match.  Documents without a match, null texts and texts of fewer
-    than two words have no row.  Rows that repeat a document add up.
+    ``n_matches`` counts the places, ``dice`` is the best match.  Documents without
+    a match, null texts and texts of fewer than two words have no row.  Rows that
+    repeat a document add up.
     """
-    spark = docs.sparkSession
+    spark, slack = docs.sparkSession, (2 - threshold) / threshold
     known = spark.createDataFrame(sorted((templates or TEMPLATES).items()), "license string, notice string")
-    known = known.select("license", _pairs(_words(F.col("notice"))).alias("pairs")).select("license", F.size("pairs").alias("size"), "pairs")
-    sizes = known.agg(F.min("size"), F.max("size")).first()
-    slack = (2 - threshold) / threshold
-    least, most = sizes[0] / slack, sizes[1] * slack
-
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").where("text is not null")
-    lines = F.split("text", "\n")
-    # The whole text is a unit of its own only if it has several lines and is short enough to hold a template.
-    units = rows.select("doc_id", "row", F.posexplode(F.when(
-        (F.size(lines) > 1) & (F.size(_words(F.col("text"))) <= F.lit(10 * most)), F.array_append(lines, F.col("text"))).otherwise(lines)).alias("unit", "part"))
-    units = units.select("doc_id", "row", "unit", _words(F.col("part")).alias("words")).where(F.size("words") - 1 >= F.lit(least))
-    units = units.select("doc_id", "row", "unit", _pairs(F.col("words")).alias("pairs")).where(F.size("pairs").between(least, most))
-    shared = (units.select("doc_id", "row", "unit", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
-              .join(F.broadcast(known.select("license", "size", F.explode("pairs").alias("pair"))), "pair")
-              .where((F.col("n") <= F.col("size") * slack) & (F.col("size") <= F.col("n") * slack)))
-    scored = (shared.groupBy("doc_id", "row", "unit", "license").agg((2 * F.count(F.lit(1)) / F.first(F.col("n") + F.col("size"))).alias("dice"))
-              .where(F.col("dice") >= threshold))
-    best = scored.groupBy("doc_id", "row", "unit").agg(F.min(F.struct((-F.col("dice")).alias("away"), "license")).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
-        F.count(F.lit(1)).alias("n_matches"), F.max(-F.col("best.away")).alias("dice"))
+    known = known.select("license", F.array_distinct(_pairs(_words(F.col("notice")))).alias("pairs")).select(
+        "license", F.size("pairs").alias("size"), F.ceil(F.size("pairs") / slack - 1e-9).cast("int").alias("need"),
+        F.floor(F.size("pairs") * slack + 1e-9).cast("int").alias("most"), F.posexplode("pairs").alias("pair", "words"))
+
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _words(F.col("text")).alias("words")).where(F.size("words") > 1)
+    places = rows.select("doc_id", "row", F.posexplode(_pairs(F.col("words"))).alias("at", "words")).join(F.broadcast(known), "words")
+    places = places.groupBy("doc_id", "row", "license", "size", "need", "most").agg(
+        F.sort_array(F.collect_list(F.struct("at", "pair"))).alias("places")).where(F.size("places") >= F.col("need"))
+    close = F.filter(F.sequence(F.lit(0), F.size("places") - F.col("need")),
+                     lambda i: F.get("places", i + F.col("need") - 1)["at"] - F.get("places", i)["at"] < F.col("most"))
+    found = places.select("doc_id", "row", "license", F.explode(F.transform(close, _best_from)).alias("best")).where(F.col("best.dice") >= threshold)
+    found = found.groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct(
+        "best.start", "license", (-F.col("best.before")).alias("end"), "best.common", "best.dice"))).alias("found"))
+    return found.select("doc_id", F.explode(_apart(F.col("found"))).alias("match")).groupBy("doc_id", F.col("match.license").alias("license")).agg(
+        F.count(F.lit(1)).alias("n_matches"), F.max("match.dice").alias("dice"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

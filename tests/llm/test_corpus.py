@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -215,6 +216,20 @@ def test_license_scan_matches_lines(spark):
     assert {(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(docs).collect()} == {(1, "MIT"), (1, "all-rights-reserved")}
 
 
+def test_license_scan_finds_embedded_and_wrapped_notices(spark):
+    mit, bsd = (license_scan.TEMPLATES[name] for name in ("MIT-text", "BSD"))
+    made = {
+        1: "The small tool that we describe here was released under the MIT License by its authors last year.",
+        2: "Intro line\n" + textwrap.fill(mit, 75, initial_indent=" * ", subsequent_indent=" * ") + "\nmore text follows here",
+        3: "Some words before it. " + mit + ", including without limitation the rights to use, copy, modify, merge, publish and distribute copies.",
+        4: textwrap.fill(bsd, 80) + "\n" + "river stone " * 300 + "\nAll rights reserved. All rights\nreserved.",
+        5: "permission to use the software and the rights of any person in source form, released under the bridge",
+    }
+    out = license_scan.scan_licenses(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["license"], r["n_matches"], r["dice"]) for r in out} == {
+        (1, "MIT", 1, 1.0), (2, "MIT-text", 1, 1.0), (3, "MIT-text", 1, 1.0), (4, "BSD", 1, 1.0), (4, "all-rights-reserved", 2, 1.0)}
+
+
 @pytest.mark.parametrize("run", [
     shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, license_scan.scan_licenses,
     lambda d: exact_dedup._fresh_verdicts(d), lambda d: personal_data.find_personal_data(d, personal_data.train([]))])
