@@ -47,6 +47,23 @@ def test_permutation_p_value_matches_full_enumeration(spark):
     assert abs(out["p_value"] - hits / total) <= 0.01
 
 
+def test_permutation_p_value_of_few_ones_among_billions(spark):
+    values, zeros, ones = np.array([700.0, 950.0, 1000.0]), np.array([10**8, 2 * 10**9, 9 * 10**8]), np.array([1, 1, 0])
+    share, mean = (ones + zeros) / (ones + zeros).sum(), values @ (ones + zeros) / (ones + zeros).sum()
+    far = np.abs(values[:, None] + values - 2 * mean) >= abs(ones @ values - 2 * mean) - 1e-6
+    exact = float((np.outer(share, share) * far).sum())  # among so many rows, two draws are as good as independent
+    assert abs(analysis.permutation_p_value(spark, values, ones, zeros) - exact) <= 0.005
+
+
+def test_random_subsets_follow_the_hypergeometric_law():
+    counts = np.array([5, 3, 9])
+    picks = analysis._random_subsets(np.random.default_rng(1), counts, 6, 100_000)
+    assert (picks.sum(1) == 6).all() and (picks <= counts).all()
+    expected = np.random.default_rng(2).multivariate_hypergeometric(counts, 6, size=100_000)
+    for a, b, c in itertools.product(range(6), range(4), range(7)):
+        assert abs((picks == [a, b, c]).all(1).mean() - (expected == [a, b, c]).all(1).mean()) < 0.01
+
+
 def test_bootstrap_interval_brackets_the_gap(spark):
     rng = np.random.default_rng(1)
     rows = [(1, int(v)) for v in rng.normal(940, 20, 300)] + [(0, int(v)) for v in rng.normal(960, 20, 400)]
