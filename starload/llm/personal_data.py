@@ -3,13 +3,15 @@
 The rules find mail addresses, IP addresses, card numbers and phone numbers.  The
 words around every digit and at sign also go through a conditional random field,
 whose features are the shapes of a word and its neighbours.  It is trained from a
-small table of labelled word sequences and decoded by the Viterbi algorithm, many
+small table of labelled forms, which holds forms that the rules miss and numbers
+that only look like personal data, and decoded by the Viterbi algorithm, many
 sequences at a time.  What it finds beside the rules' spans is added if the digits
 or parts are possible for its kind.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,8 +27,23 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT = 40
 """Characters around a digit or at sign whose words belong to the sequence."""
 
-TRAINING_TEXTS, TRAINING_SEQUENCES = 4_000, 3_000
-"""Bounds of the labelled table that ``personal_data`` builds for training."""
+TRAINING_SEQUENCES = 3_000
+
+FORMS = {
+    "email": "a@a.a|a.a@a.a|a9@a.a|a99@a.a|a.a99@a.a|a_a@a.a|a@a-a.a|a@a.a.a|a @ a.a|a.a @ a.a|A.A@a.a",
+    "ip": "9.9.9.9|99.9.9.9|99.99.99.99|999.999.9.9|999.999.9.99|999.999.9.999|999.99.99.999|99.999.999.99|999.99.9.9|99.9.9.99",
+    "card": "9999999999999999|9999 9999 9999 9999|9999-9999-9999-9999|9999.9999.9999.9999|9999/9999/9999/9999|9999 999999 99999",
+    "phone": "+9 (999) 999-9999|+9 (999) 999-999|+99 999 9999999|+99 99 99999999|(999) 999-9999|(999)999-9999|999-999-9999|999.999.9999|999/999-9999|999 999 9999|"
+             "999 999-9999|9-999-999-9999|9 999 999 9999|9999 9999999|9999/9999999|9999-9999999|99999 999999|99999/999999|999 9999 9999|999/99999999|"
+             "99 99 99 99 99|99.99.99.99.99|9999 999 9999999|(9999) 999999|(99999) 999999",
+    "": "9999-99-99|99.99.9999|99/99/9999|9999-99-99 99:99|99.99.9999 99:99:99|9999-99-99a99:99:99a|9999-9999|9999|99|9|999|9,999,999.99|9.999.999,99|$9,999.99|99.9%|"
+        "999-9-99-999999-9|999-9-999-99999-9|999-9999999999|9-999-99999-9|#999999999|A-999999999|99999999999999|9999999999|999999999|999 999 999|9999 9999|a@|@a|@a99|9.9|9.9.9|99:99|99x99",
+}
+"""Word forms by kind, with 9 for digits and a or A for letters; those without a kind are dates, amounts, book and order numbers and the like."""
+
+CUES = {cue: "<call>" for cue in "call phone telephone tel mobile cell fax dial ring sms whatsapp telefon teléfono téléphone handy anruf".split()} | {
+    cue: "<item>" for cue in "order invoice isbn item serial ref reference ticket tracking article version page account id no nr number bestellung rechnung pedido commande".split()}
+"""Words that tell a phone number from another number; they keep a shape of their own."""
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,7 +109,10 @@ def sequences(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def shape(word: str) -> str:
-    """Letters as a or A, digits as 9; runs of letters and digits beyond 20 are shortened."""
+    """Letters as a or A, digits as 9, without a mark at the end; long words are shortened and ``CUES`` have their own shapes."""
+    word = word.rstrip(".,;:!?") or word
+    if cue := CUES.get(word.lower()):
+        return cue
     word = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0][0].isupper() else "a", word[:64])
     return re.sub("[0-9]", "9", word)[:24]
 
@@ -187,23 +207,28 @@ def train(rows: list[tuple[list[str], list[int]]], rounds: int = 60, penalty: fl
     return Crf(shapes, weights, steps)
 
 
-def labelled_sequences(docs: DataFrame, texts: int = TRAINING_TEXTS, rows: int = TRAINING_SEQUENCES) -> DataFrame:
-    """A small labelled table (``shapes, labels``): word sequences of some texts, labelled by the rules.
+def labelled_sequences(rows: int = TRAINING_SEQUENCES, seed: int = 3) -> list[tuple[list[str], list[int]]]:
+    """The labelled table: shapes and true labels of word sequences, each with one or two of ``FORMS`` among other words.
 
-    At most ``texts`` texts, spread by a hash of their ids, give at most ``rows`` sequences.
+    A phone form often follows a word like "call"; the same digits after a word
+    like "order" are no personal data.
     """
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes, labels = [], []
-            for text in batch.column("text").to_pylist():
-                spans = rule_spans(text)
-                for words in sequences(text):
-                    shapes.append([shape(text[a:b]) for a, b in words])
-                    labels.append([next((k + 1 for k, s, e in spans if s < b and a < e), 0) for a, b in words])
-            yield pa.RecordBatch.from_pydict({"shapes": pa.array(shapes, pa.list_(pa.string())), "labels": pa.array(labels, pa.list_(pa.int32()))})
-
-    some = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000)).select("text", F.xxhash64("doc_id").alias("_at"))
-    return some.orderBy("_at").limit(texts).select("text").mapInArrow(label, "shapes array<string>, labels array<int>").where("size(labels) <= 100").limit(rows)
+    rng = random.Random(seed)
+    forms = [(k, form.split()) for k, kind in enumerate(("", *KINDS)) for form in FORMS[kind].split("|")]
+    phone, made = KINDS.index("phone") + 1, []
+    for i in range(rows):
+        words, labels = [], []
+        for kind, form in [forms[i % len(forms)], *rng.sample(forms, rng.random() < 0.3)]:
+            before = [rng.choice("aaaaA") for _ in range(rng.randrange(8))]
+            if kind in (0, phone) and rng.random() < 0.4:
+                item = kind == 0 or rng.random() < 0.2
+                before.append("<item>" if item else "<call>")
+                kind = 0 if item else kind
+            words += before + form
+            labels += [0] * len(before) + [kind] * len(form)
+        after = [rng.choice("aaaaA") for _ in range(rng.randrange(8))]
+        made.append((words + after, labels + [0] * len(after)))
+    return made
 
 
 def find_personal_data(docs: DataFrame, model: Crf) -> DataFrame:
@@ -261,7 +286,7 @@ def _listed(spans: Column) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the rules' spans, and all spans with those that the CRF adds."""
     docs = table(spark, folder, "documents")
-    model = train([(r["shapes"], r["labels"]) for r in labelled_sequences(docs).collect()])
+    model = train(labelled_sequences())
     kind_order = F.create_map(*(F.lit(x) for k, kind in enumerate(KINDS) for x in (kind, k)))
     merged = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(
         kind_order[s["kind"]].alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))

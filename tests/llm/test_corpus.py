@@ -198,6 +198,19 @@ def test_personal_data_rules_and_model(spark):
     assert out[2]["base"] == out[3]["base"] == [] and personal_data.train([]).shapes == {}
 
 
+def test_personal_data_model_finds_forms_beyond_the_rules(spark):
+    # Made-up numbers and addresses, none of them from the training table.
+    found = {
+        1: ("please call (555) 010-2000 before noon", "(555) 010-2000"), 2: ("our office is at 555.010.2764, ask for the desk", "555.010.2764"),
+        3: ("Telefon: 0171 5550123 oder per Post", "0171 5550123"), 4: ("you reach us under 555-010-7788.", "555-010-7788"),
+        5: ("write to jane.roe @ example.com today", "jane.roe @ example.com"), 6: ("the card 4111.1111.1111.1111 was used", "4111.1111.1111.1111"),
+    }
+    other = ["order 5550102764 was sent", "ISBN 978-3-16-148410-0 is a book", "from 2021-03-04 12:30 to 2021-03-05 13:45", "it cost 1,234,567.89 in 1999", "see invoice 555 010 2764 for it"]
+    texts = {i: t for i, (t, _) in found.items()} | {10 + i: t for i, t in enumerate(other)}
+    out = rows(personal_data.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), personal_data.train(personal_data.labelled_sequences())))
+    assert {i: [texts[i][s["start"] : s["end"]] for s in r["added"]] for i, r in out.items()} == {i: [found[i][1]] if i in found else [] for i in texts}
+
+
 def test_toxicity_learns_from_labels(spark):
     # Made-up insults, so that only the labels can teach them.
     clean = [(i, f"you walk to the river with friend number {i}. it is a fine day", 0) for i in range(60)]
