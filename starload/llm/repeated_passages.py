@@ -4,11 +4,11 @@ A rolling hash picks trigger positions from the text alone: in every window of
 ``LENGTH`` bytes the smallest hash of ``GRAM`` bytes is its trigger.  Windows in a
 row that have the same trigger form a phrase.  Equal windows have equal triggers,
 wherever they stand, so the phrases of one trigger string hold all windows that
-can be equal.  Sorting the phrases (trigger string, then content) is the
-dictionary's suffix order:
+can be equal.  Grouping the phrases by hashes of their trigger string and content
+brings equal ones together, so no suffix array is needed:
 
 - a trigger string that occurs once has no repeated window;
-- a phrase that equals its neighbour in this order is repeated as a whole, so
+- a phrase that equals its neighbour in this grouping is repeated as a whole, so
   copies and repetitive text never reach the level of single windows;
 - only of phrases that differ although their triggers agree, mostly at the ends
   of passages, the single windows are sorted and compared with their neighbours.
