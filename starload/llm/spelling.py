@@ -1,11 +1,13 @@
 """Spelling variants: words of a corpus one edit apart, found by pivotal bigrams.
 
 All bigrams have one order, rarest first.  A word's prefix is its first three
-bigrams in that order (with repeats of the third), and its pivots are two bigrams of
-the prefix that don't overlap.  One edit spoils at most one of two disjoint
-bigrams.  So of two words one edit apart, the one whose prefix ends earlier has a
-pivot in the prefix of the other, moved by one place at most.  Only words that meet
-in this way are compared.
+bigrams in that order, and its pivots are two bigrams of the prefix that don't
+overlap.  One edit spoils at most one of two disjoint bigrams.  So of two words one
+edit apart, the one whose prefix ends earlier has a pivot among the prefix bigrams
+of the other.  The edit lies on one side of it: the bigram is as far from the other
+end of the word as before, and the letters up to that end are the same.  Only words
+that meet in this way are compared, and of these only words of nearly the same
+letters.
 """
 
 from __future__ import annotations
@@ -78,11 +80,23 @@ def pivots(grams: list[tuple[int, int]], wanted: int = 2) -> tuple[int, ...]:
     return best[-1][1]
 
 
-def prefix_and_pivots(word: str, frequency: dict[str, int]) -> tuple[list[int], tuple[int, ...]]:
-    """Places of the word's prefix bigrams and of its pivots."""
-    order = sorted((frequency[word[i : i + 2]], word[i : i + 2], i) for i in range(len(word) - 1))
-    prefix = sorted((i, n) for n, gram, i in order if (n, gram) <= order[2][:2])
-    return [i for i, _ in prefix], pivots(prefix)
+def prefix_and_pivots(word: str, rank: dict[str, int], frequency: list[int]) -> tuple[int, list[int], tuple[int, ...]]:
+    """Rank of the last bigram of the word's prefix, the places under which others find the word, and those of its pivots.
+
+    Where the last bigram occurs many times, its first five places do: a pivot is one
+    of the first three in its word, and an edit adds at most two before it.
+    """
+    order = sorted((rank[word[i : i + 2]], i) for i in range(len(word) - 1))
+    last = order[2][0]
+    return last, [i for r, i in order[:7] if r <= last], pivots(sorted((i, frequency[r]) for r, i in order[:3]))
+
+
+def letter_set(word: str) -> int:
+    """The word's letters as bits of a signed 64-bit number; one edit changes at most two of them."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 63
+    return bits
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -92,22 +106,26 @@ def near_words(words: DataFrame) -> DataFrame:
     driver: 90 different letters make no more than 8,100 bigrams.
     """
     gram = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.substring("word", i, 2)))
-    frequency = {r["gram"]: r["count"] for r in words.select(gram.alias("gram")).groupBy("gram").count().collect()}
+    counts = sorted((r["count"], r["gram"]) for r in words.select(gram.alias("gram")).groupBy("gram").count().collect())
+    rank, frequency = {gram: k for k, (_, gram) in enumerate(counts)}, [n for n, _ in counts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word in batch.column("word").to_pylist():
-                prefix, chosen = prefix_and_pivots(word, frequency)
-                rows += [(word, word[i : i + 2], i, False) for i in prefix]
-                rows += [(word, word[i : i + 2], moved, True) for i in chosen for moved in (i - 1, i, i + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.int32(), pa.bool_()))], ["word", "gram", "place", "pivot"])
-
-    found = materialize(words.select("word").mapInArrow(run, "word string, gram string, place int, pivot boolean"))
-    one = found.where("pivot").select("gram", "place", F.col("word").alias("a"))
-    other = found.where("not pivot").select("gram", "place", F.col("word").alias("b"))
-    close = (F.abs(F.char_length("a") - F.char_length("b")) <= 1) & (F.levenshtein("a", "b", 1) == 1)
-    met = one.join(other.hint("merge"), (one["gram"] == other["gram"]) & (one["place"] == other["place"]) & close)
+                last, prefix, chosen = prefix_and_pivots(word, rank, frequency)
+                shape = word, letter_set(word), last
+                for places, lengths, pivot in ((prefix, (0,), False), (chosen, (-1, 0, 1), True)):
+                    sides = [side for i in places for side in ("<" + word[: i + 2], ">" + word[i:])]
+                    rows += [(*shape, f"{len(word) + longer}{side}", pivot) for side in sides for longer in lengths]
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows) if rows else [[]] * len(columns), columns)], schema=columns)
+
+    columns = pa.schema([("word", pa.string()), ("letters", pa.int64()), ("last", pa.int32()), ("key", pa.string()), ("pivot", pa.bool_())])
+    found = materialize(words.select("word").mapInArrow(run, "word string, letters long, last int, key string, pivot boolean"))
+    one, other = (found.where(side).select("key", *(F.col(c).alias(f"{name}_{c}") for c in ("word", "letters", "last"))) for side, name in (("pivot", "a"), ("not pivot", "b")))
+    # The cheap tests come first, so that few pairs are compared letter by letter.
+    close = F.expr("a_last <= b_last and bit_count(a_letters ^ b_letters) <= 2 and levenshtein(a_word, b_word, 1) = 1")
+    met = one.join(other.hint("merge"), (one["key"] == other["key"]) & close).select(F.col("a_word").alias("a"), F.col("b_word").alias("b"))
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
 
