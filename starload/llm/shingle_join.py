@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.llm.components import linked_components
 from starload.llm.decontamination import ranges
 from starload.llm.text import SPACES, Piece, byte_values, find_words, mixed, pieces, table, without
-from starload.operators.entities import connected_components
 from starload.session import broadcast_if_small, materialize
 
 WORDS, PERCENT = 4, 85
@@ -35,8 +35,6 @@ CORPUS_WORDS, CORPUS_PERCENT = 5, 80
 ORDERS = 2
 BLOCK_SHINGLES = 1_000_000
 """Shingles that one task compares with each other at once."""
-LINKS_AT_ONCE = 1_000_000
-"""Up to so many links, one task finds the components of all of them."""
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SPACES)] = False
@@ -93,9 +91,12 @@ def beginnings(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
     """Signatures of how each set begins under every order, and the sets' numbers.
 
     Sets of neighbouring size classes use the larger one's orders, so a set has the
-    signatures of its own class and of the next.  An order whose class of shingles
-    a set lacks says nothing; where so many are missing that a similar set could
-    agree on those alone, the set's prefix shingles are signatures as well.
+    signatures of its own class and of the next.  A class with a single shingle of
+    the set often agrees by chance, in any two texts with a phrase in common.  So a
+    set whose larger classes outnumber the differences to any similar set has only
+    those as signatures: one of them is the same in both.  An order whose class of
+    shingles a set lacks says nothing; where so many are missing that a similar set
+    could agree on those alone, the set's prefix shingles are signatures as well.
     """
     sizes = np.array([len(s) for s in sets])
     bounds = _size_bounds(int(sizes.max(initial=1)), percent)
@@ -105,16 +106,21 @@ def beginnings(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
     for step in (0, 1):
         level = np.searchsorted(bounds, sizes, "right") - 1 + step
         most = 2 * (100 - percent) * (bounds[np.minimum(level + 1, len(bounds) - 1)] - 1) // (100 + percent)
-        orders = most + 1 + most // 16 + (most > 0)
+        orders = most + 1 + most // 4 + (most > 0)
         first = np.cumsum(orders) - orders
         slot = first[owner] + (place % orders[owner].astype(np.uint64)).astype(np.int64)
         by_slot = np.argsort(slot, kind="stable")
         cuts = np.flatnonzero(np.diff(slot[by_slot], prepend=-1))
         text, order = owner[by_slot[cuts]], slot[by_slot[cuts]]
         key = ((order - first[text]) << 20 | level[text]).astype(np.uint64)
-        found.append((mixed(np.add.reduceat(content[by_slot], cuts) ^ mixed(key)) if len(cuts) else content, text))
+        signature = mixed(np.add.reduceat(content[by_slot], cuts) ^ mixed(key)) if len(cuts) else content
         # A similar set has at most 100 / percent times the size, so it differs in no more than this many shingles.
-        sparse |= np.bincount(text, minlength=len(sets)) <= np.minimum(most, sizes * (100 - percent) // percent)
+        differences = np.minimum(most, sizes * (100 - percent) // percent)
+        sparse |= np.bincount(text, minlength=len(sets)) <= differences
+        several = np.diff(cuts, append=len(slot)) > 1
+        enough = np.bincount(text[several], minlength=len(sets)) > differences
+        kept = several | ~enough[text]
+        found.append((signature[kept], text[kept]))
     few = sparse[owner]
     first_few = prefixes(shingles[few], sizes[sparse], 0, percent)
     found.append((mixed(shingles[few][first_few] + np.uint64(177)), owner[few][first_few]))
@@ -130,27 +136,6 @@ def prefixes(shingles: np.ndarray, sizes: np.ndarray, order: int, percent: int)
     return inside
 
 
-def _smallest_reachable(links: pa.Table) -> pa.Table:
-    """Each node with the smallest one that links lead to: joins the tops of linked trees, then flattens the trees."""
-    a, b = (links.column(name).to_numpy() for name in ("a", "b"))
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    top = np.arange(len(nodes))
-    while True:
-        one, other = top[ends[: len(a)]], top[ends[len(a) :]]
-        if (one == other).all():
-            return pa.table({"node": nodes, "component": nodes[top]})
-        np.minimum.at(top, np.maximum(one, other), np.minimum(one, other))
-        while (top != top[top]).any():
-            top = top[top]
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """``node, component`` of the links ``a, b``, in one step where a count proves them few and in joined rounds beyond that."""
-    if links.count() > LINKS_AT_ONCE:
-        return connected_components(links, "a", "b")
-    return materialize(links.withColumn("step", F.lit(0)).groupBy("step").applyInArrow(_smallest_reachable, "node long, component long"))
-
-
 def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, component``: texts connected by common beginnings; texts alone are left out.
 
@@ -172,7 +157,7 @@ def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     group = Window.partitionBy("signature", F.col("before").isNull()).orderBy("doc_id")
     found = _over_sets(docs, "signature long, doc_id long, before long", words, emit)
     links = found.withColumn("before", F.coalesce("before", F.first("doc_id").over(group))).where("before != doc_id")
-    return _components(materialize(links.select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()))
+    return linked_components(materialize(links.select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()))
 
 
 def _links(batch: pa.Table, percent: int) -> pa.Table:
@@ -251,7 +236,7 @@ def _linked(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
     links = materialize(pairs.groupBy("pack", "i", "j").applyInArrow(lambda batch: _links(batch, percent), "a long, b long"))
     if placed.where("blocks > 1").isEmpty():  # every group was compared in one task, which has seen all of its links
         return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    return _components(links)
+    return linked_components(links)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starload.llm import decontamination, exact_dedup, license_scan, personal_data, piece_codec, repeated_passages, shingle_join, toxicity
+from starload.llm import components, decontamination, exact_dedup, license_scan, personal_data, piece_codec, repeated_passages, shingle_join, toxicity
 
 
 def lower(text: str | None) -> str:
@@ -45,6 +45,12 @@ def test_exact_dedup_stage_keeps_one_of_repeated_rows(spark, docs, texts):
     assert out.count() == len(plain)
 
 
+def test_exact_dedup_stage_takes_columns_of_any_name(spark):
+    made = [(1, "a", 5, "x"), (1, "b", 6, "y"), (2, "a", 7, "z")]
+    out = exact_dedup.drop_exact_copies(spark, spark.createDataFrame(made, "doc_id long, text string, _id long, digest string"), "")
+    assert sorted(map(tuple, out.collect())) == made[:2]
+
+
 def test_exact_dedup_stage_keeps_texts_without_an_id_beside_repeated_rows(spark):
     made = [(1, "a"), (1, "a"), (None, "b"), (None, "a"), (2, "c"), (2, "a"), (3, "d")]
     out = exact_dedup.drop_exact_copies(spark, spark.createDataFrame(made, "doc_id long, text string"), "")
@@ -99,6 +105,16 @@ def test_unrelated_sets_share_no_beginning(percent):
     assert len(set(signatures.tolist())) == len(set(zip(signatures.tolist(), owner.tolist())))
 
 
+def test_texts_with_a_phrase_in_common_are_not_compared(spark):
+    """Each text has a phrase of the next one, in a chain that would otherwise tie all of them together."""
+    rng = np.random.default_rng(5)
+    own, phrases = ([[f"{kind}{w}" for w in rng.integers(0, 10**9, size)] for _ in range(401)] for kind, size in (("o", 250), ("p", 12)))
+    chain = [" ".join([*phrases[k], *own[k], *phrases[k + 1]]) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    groups = shingle_join._candidate_groups(docs, 5, 80).groupBy("component").count()
+    assert sum(r["count"] for r in groups.collect()) < 40
+
+
 def test_sets_at_the_limit_share_a_beginning():
     rng = np.random.default_rng(6)
     for size in [*range(1, 60), 150, 700]:
@@ -121,10 +137,10 @@ def test_similar_sets_share_a_beginning():
 def test_components_in_one_step_equal_those_in_rounds(spark, monkeypatch):
     links = spark.createDataFrame([(k, k + 1) for k in range(9, 20)] + [(5, 30), (30, 12), (40, 41), (40, 41), (-3, 42)], "a long, b long")
     expected = {(k, 5) for k in [5, 30, *range(9, 21)]} | {(40, 40), (41, 40), (-3, -3), (42, -3)}
-    assert {tuple(r) for r in shingle_join._components(links).collect()} == expected
-    monkeypatch.setattr(shingle_join, "LINKS_AT_ONCE", 0)
-    assert {tuple(r) for r in shingle_join._components(links).collect()} == expected
-    assert shingle_join._components(links.limit(0)).count() == 0
+    assert {tuple(r) for r in components.linked_components(links).collect()} == expected
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 0)
+    assert {tuple(r) for r in components.linked_components(links).collect()} == expected
+    assert components.linked_components(links.limit(0)).count() == 0
 
 
 def without_repeats(texts: dict[int, str | None]) -> dict[int, bytes]:
