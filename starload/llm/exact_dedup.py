@@ -76,9 +76,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     if unclear.isEmpty() and verdicts.where("doc_id is null").isEmpty():
         return without(docs, dropped)
     # An id that is missing or repeated does not tell which row stays, so there the text decides as well.
-    asked = docs.join(unclear.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left_semi").unionByName(docs.where("doc_id is null"))
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept"))
-    once = (asked.withColumn("_digest", text_digest(F.col("text")))
-            .join(kept, (F.col("_digest") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["_digest"]).drop("_digest"))
+    ids = unclear.withColumnRenamed("doc_id", "unclear_id")
+    asked = docs.join(ids, docs["doc_id"] == ids["unclear_id"], "left_semi").unionByName(docs.where("doc_id is null"))
+    packed = asked.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_digest(asked["text"]).alias("asked"))
+    kept = verdicts.where("kept").select("doc_id", "digest")
+    once = packed.join(kept, (F.col("asked") == F.col("digest")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").dropDuplicates(["asked"]).select("row.*")
     return without(docs.where("doc_id is not null"), dropped.union(unclear)).unionByName(once)
