@@ -30,8 +30,9 @@ from starload.llm.text import Piece, pieces, table
 SPACE = "▁"
 """Stands for a space in pieces."""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 BYTES_AT_ONCE = 4 << 20
+ROWS_AT_ONCE = 1000
 
 
 class Node:
@@ -181,13 +182,6 @@ class Codec:
             ids.reverse()
             self.words[word] = b"".join([packed[i] for i in ids])
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids inside a word; runs of byte pieces are read as UTF-8."""
-        try:
-            return "".join([self.shown[i] for i in ids])
-        except KeyError:
-            return b"".join([self.raw[i] if i in self.raw else self.shown[i].encode() for i in ids]).decode("utf-8", "replace")
-
     def encode(self, piece: Piece) -> pa.Array:
         """Packed ids of each text of ``piece``."""
         begins = np.ones(len(piece.data) + 1, bool)
@@ -234,7 +228,7 @@ def encode_decode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         begin, end = codec.packed[codec.v.begin], codec.packed[codec.v.end]
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
             text = pc.replace_substring(pc.fill_null(batch.column("text"), ""), SPACE, " ")
             # A text that is not empty is encoded with a space before it, which decoding removes.
             text = pc.if_else(pc.equal(text, ""), text, pc.binary_join_element_wise(" ", text, ""))
@@ -252,9 +246,9 @@ def _model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _digests(encoded: DataFrame) -> DataFrame:
+def _digests(encoded: DataFrame, *more: str) -> DataFrame:
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        "doc_id", *more, (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
@@ -264,5 +258,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` in token form: ``doc_id``, the token count, and digests of ids and decoded text."""
-    return _digests(encode_decode(docs, _model_file()))
+    """``docs`` in token form, ready for training: ``doc_id``, the ids, their count, and digests of ids and decoded text.
+
+    ``ids`` packs little-endian unsigned 32-bit integers.  Null and empty texts have
+    only the begin and end marks; rows that repeat an id or a text are encoded each.
+    """
+    return _digests(encode_decode(docs, _model_file()), "ids")
