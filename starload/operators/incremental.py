@@ -25,7 +25,7 @@ def new_records(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], n
     default) a null key part matches a null, so replays do not re-insert rows
     with null keys.  The result has exactly the columns of ``incoming``.
     """
-    seen = existing.select(*[F.col(k).alias(f"__seen_{k}") for k in keys]).distinct()
+    seen = existing.select(*[F.col(k).alias(f"__seen_{k}") for k in keys])
     cond = None
     for k in keys:
         term = incoming[k].eqNullSafe(seen[f"__seen_{k}"]) if null_safe else incoming[k] == seen[f"__seen_{k}"]

@@ -8,6 +8,7 @@ Inputs, all Parquet tables in one folder:
   ``line_number`` and ``received_at`` of each delivered line;
 * ``directory_rows``: the school directory as CSV snapshots;
 * ``directory_pages``: the same directory as stored web pages;
+* ``directory_archive``: one directory list for each score year;
 * ``contact_lookup``: sport to contact flag.
 
 Everything here builds lazy plans from :mod:`starload.operators`; the helpers take
@@ -100,6 +101,14 @@ DIRECTORY_PAGES_SCHEMA = StructType(
     ]
 )
 
+DIRECTORY_ARCHIVE_SCHEMA = StructType(
+    [
+        StructField("school_id", LongType()),
+        StructField("year", IntegerType()),
+        *[StructField(n, StringType()) for n in ("common_name", "control", "primary_conference")],
+    ]
+)
+
 CONTACT_LOOKUP_SCHEMA = StructType([StructField("Sport", StringType()), StructField("Contact", StringType())])
 
 
@@ -108,6 +117,7 @@ SCHEMAS = {
     "score_deliveries": SCORE_DELIVERIES_SCHEMA,
     "directory_rows": DIRECTORY_ROWS_SCHEMA,
     "directory_pages": DIRECTORY_PAGES_SCHEMA,
+    "directory_archive": DIRECTORY_ARCHIVE_SCHEMA,
     "contact_lookup": CONTACT_LOOKUP_SCHEMA,
 }
 
