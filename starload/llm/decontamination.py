@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starload.llm.text import Piece, Words, byte_values, find_words, pieces, table, without
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 SAMPLE_STEP = 4
 
 IS_WORD = np.zeros(256, bool)

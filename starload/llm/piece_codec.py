@@ -31,7 +31,7 @@ SPACE = "▁"
 """Stands for a space in pieces."""
 
 CACHED_WORDS = 100_000
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 1000
 
 
@@ -123,7 +123,7 @@ class Codec:
         key = left << 32 | right
         known = self.pairs.get(key)
         if known is None:
-            if len(self.pairs) > 4 * CACHED_WORDS:
+            if len(self.pairs) > 2 * CACHED_WORDS:
                 self.pairs.clear()
             known = self.pairs[key] = self._border_holds(left, right)
         return known
