@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import textwrap
 from collections import Counter
@@ -259,6 +260,46 @@ def test_license_scan_finds_embedded_and_wrapped_notices(spark):
         (1, "MIT", 1, 1.0), (2, "MIT-text", 1, 1.0), (3, "MIT-text", 1, 1.0), (4, "BSD", 1, 1.0), (4, "all-rights-reserved", 2, 1.0)}
 
 
+def test_license_scan_tells_versions_and_relatives_apart(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    made = {
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License v2.0 by its authors": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+        "released under the MIT Press imprint": None,
+        gpl.format(3): "GPL-3.0-text", gpl.format(2).replace("software:", "software;"): "GPL-2.0-text",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0-text",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 2.5.": None,
+    }
+    out = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    names = list(made)
+    assert {(names[r["doc_id"]], r["license"]) for r in out} == {(text, name) for text, name in made.items() if name}
+
+
+def test_license_scan_equals_brute_force_dice(spark):
+    notice, rng = "one two three four five [six seven] eight nine ten", random.Random(3)
+    pairs = lambda words: set(zip(words, words[1:]))
+    template = re.sub(r"[\[\]]", "", notice).split()
+
+    def best(words: list[str]) -> float:
+        stretches = (words[i:j] for i in range(len(words)) for j in range(i + 2, len(words) + 1))
+        # A repeated pair of the template counts once, any other word pair each time.
+        named = [w for w in stretches if ("six", "seven") in pairs(w)]
+        size = lambda w: sum(p not in pairs(template) for p in zip(w, w[1:])) + len(pairs(w) & pairs(template))
+        return max((2 * len(pairs(w) & pairs(template)) / (size(w) + 9) for w in named), default=0.0)
+
+    texts = []
+    for _ in range(150):
+        words = [w for w in template for w in ([w] * (rng.random() > 0.08) + ["odd"] * (rng.random() < 0.08) + [w] * (rng.random() < 0.04))]
+        texts.append(["start"] * rng.randrange(3) + words + ["end", "one"][: rng.randrange(3)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = rows(license_scan.scan_licenses(docs, {"made up": notice}))
+    wanted = {i: best(t) for i, t in enumerate(texts)}
+    assert set(found) == {i for i, dice in wanted.items() if dice >= 0.8 - 1e-12} and 20 < len(found) < 130
+    assert all(0.8 <= r["dice"] <= wanted[i] + 1e-12 for i, r in found.items())
+
+
 @pytest.mark.parametrize("run", [
     shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, license_scan.scan_licenses,
     lambda d: exact_dedup._fresh_verdicts(d), lambda d: personal_data.find_personal_data(d, personal_data.train([]))])
