@@ -24,6 +24,26 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(spaced.cast("binary"), 256))
 
 
+def add_texts(found: DataFrame, index: str, buckets: int | None = None) -> None:
+    """Append the digests of ``found`` (``digest, keep_id``, one row per digest) that the index lacks; create it if it is missing."""
+    spark = found.sparkSession
+    if spark.catalog.tableExists(index):
+        buckets = next(int(r["data_type"]) for r in spark.sql(f"DESCRIBE EXTENDED {index}").collect() if r["col_name"] == "Num Buckets")
+        unseen = found.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
+    else:
+        buckets = buckets or 8 + found.count() // ROWS_PER_BUCKET
+        unseen = found
+    (unseen.select("digest", "keep_id").repartition(buckets, "digest")
+     .write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
+
+
+def _verdicts(rows: DataFrame, sizes: DataFrame, index: str) -> DataFrame:
+    """Join ``rows`` with the size of their group and the document that the index names for their text."""
+    keepers = materialize(sizes.join(rows.sparkSession.table(index).hint("merge"), "digest"))
+    return rows.join(keepers.hint("merge"), "digest").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+
+
 def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> DataFrame:
     """Look up every row of ``docs`` in the digest index and add the texts that it lacks.
 
@@ -38,26 +58,27 @@ def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> Data
     as one document.  Rows without an id have ``kept`` false unless no row with
     the text has an id; then ``keep_id`` is null and ``kept`` true.
     """
-    spark = docs.sparkSession
     rows = materialize(docs.select("doc_id", text_digest(docs["text"]).alias("digest")))
     found = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    if spark.catalog.tableExists(index):
-        buckets = next(int(r["data_type"]) for r in spark.sql(f"DESCRIBE EXTENDED {index}").collect() if r["col_name"] == "Num Buckets")
-        unseen = found.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
-    else:
-        buckets = buckets or 8 + found.count() // ROWS_PER_BUCKET
-        unseen = found
-    (unseen.select("digest", "keep_id").repartition(buckets, "digest")
-     .write.mode("append").format("parquet").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index))
-    keepers = materialize(found.drop("keep_id").join(spark.table(index).hint("merge"), "digest"))
-    return rows.join(keepers.hint("merge"), "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+    add_texts(found, index, buckets)
+    return _verdicts(rows, found.drop("keep_id"), index)
 
 
 def _fresh_verdicts(docs: DataFrame) -> DataFrame:
-    """Verdicts of ``docs`` against an empty index, which is dropped once they are stored."""
+    """Verdicts within ``docs``, whose ids are numbers, by an index that is dropped once they are stored.
+
+    The half with the smaller ids enters the index first, so the index names the
+    smallest id of each text when the other half, with the rows without an id, is
+    looked up.  ``group_size`` counts the rows of both.
+    """
     index = f"text_digests_{uuid.uuid4().hex[:12]}"
-    verdicts = materialize(deduplicate(docs, index))
+    rows = materialize(docs.select("doc_id", text_digest(docs["text"]).alias("digest")))
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    first_half = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False)).alias("first_half")
+    found = materialize(rows.groupBy("digest", first_half).agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    add_texts(found.where("first_half"), index, 8 + found.count() // ROWS_PER_BUCKET)
+    add_texts(found.where("not first_half"), index)
+    verdicts = materialize(_verdicts(rows, found.groupBy("digest").agg(F.sum("group_size").alias("group_size")), index))
     docs.sparkSession.sql(f"DROP TABLE {index}")
     return verdicts
 

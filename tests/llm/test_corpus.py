@@ -39,6 +39,17 @@ def test_exact_dedup_keeps_the_smallest_id_and_remembers(spark, docs, texts):
     spark.sql(f"DROP TABLE {index}")
 
 
+def test_exact_copies_of_a_whole_table_across_both_halves(spark):
+    made = [(i, f"text {i % 7}" if i % 3 else f"only {i}") for i in range(40)] + [(None, "text 1"), (None, "no id"), (5, "text 5")]
+    out = exact_dedup._fresh_verdicts(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    groups = {}
+    for i, text in made:
+        groups.setdefault(text, []).append(i)
+    wanted = [(i, min((j for j in groups[t] if j is not None), default=None), len(groups[t])) for i, t in made]
+    assert sorted(map(str, wanted)) == sorted(str((r["doc_id"], r["keep_id"], r["group_size"])) for r in out)
+    assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in out)
+
+
 def test_exact_dedup_stage_keeps_one_of_repeated_rows(spark, docs, texts):
     out = exact_dedup.drop_exact_copies(spark, docs.union(docs), "")
     assert out.columns == docs.columns
