@@ -3,13 +3,15 @@
 Every word gets a class: insult, threat, target, negation, reporting verb, or
 other.  A chain of transducers then rewrites the class string of a text clause by
 clause: threats and insults that meet a target become attacks, negated and
-reported ones become milder events.  A logistic model weighs the events.  The
-insult lexicon (words and word beginnings) and the weights are learned from
-labelled texts; the function words below are given.
+reported ones become milder events.  Each event has a severity, and a logistic model turns
+the severity of a text into a score.  The insult lexicon (words and word
+beginnings) and the model are learned from labelled texts; the function words and
+severities below are given, so that labels with few threats or denials teach nothing odd about them.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -47,7 +49,8 @@ TRANSDUCERS = (
     (re.compile(r"(?<=u)([^.]{0,4}?)T|T(?=[^.]{0,4}u)"), r"\1H"),  # a threat with a target
     (re.compile(r"(?<=u)([^.]{0,4}?)I|I(?=[^.]{0,4}u)"), r"\1A"),  # an insult with a target
 )
-EVENTS = "IJTHAmq"
+SEVERITY = {"A": 1.0, "I": 0.8, "H": 0.8, "J": 0.4, "q": 0.3, "m": 0.2, "T": 0.1}
+"""Output weight of each event: direct ones above reported and denied ones, threats with a target above those without."""
 
 
 class Model(NamedTuple):
@@ -77,15 +80,15 @@ class Coder(dict):
 
 
 def clause_events(text: str, coder: Coder) -> list[float]:
-    """Features of a text: for each event its count on a log scale, then how dense events are, and how varied."""
+    """Features of a text: the severity of its events together on a log scale, and in proportion to its length."""
     codes = "".join(map(coder.__getitem__, TOKEN.findall(text.lower())))
     if not any(c in codes for c in "IJT"):
-        return [0.0] * (len(EVENTS) + 2)
+        return [0.0, 0.0]
     size = len(codes)
     for pattern, output in TRANSDUCERS:
         codes = pattern.sub(output, codes)
-    counts = [codes.count(e) for e in EVENTS]
-    return [*np.log1p(counts), sum(counts) / (20 + size) * 10, float(min(sum(counts), 3))]
+    severity = sum(weight * codes.count(event) for event, weight in SEVERITY.items())
+    return [math.log1p(severity), severity / (20 + size) * 10]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +166,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     lexicon = learn_lexicon(sample)
     found = sample.mapInArrow(_features(lexicon), "toxic int, features array<double>").collect()
     if not found:
-        return Model({}, [0.0] * (len(EVENTS) + 2) + [-3.0])
+        return Model({}, [0.0, 0.0, -3.0])
     return Model(lexicon, fit_weights(np.array([r["features"] for r in found]), np.array([r["toxic"] for r in found], float)))
 
 

@@ -251,6 +251,25 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.train(labelled.limit(0)).lexicon == {}
 
 
+def test_toxicity_grammar_weighs_clauses(spark):
+    # Made-up insults in the labelled texts; threats, denials and reports occur only in the texts asked about.
+    clean = [(i, f"you are at the river with friend number {i}. what a fine day it is", 0) for i in range(60)]
+    toxic = [(100 + i, f"you are a zorgle. what a zorgle you are, number {i}", 1) for i in range(40)]
+    model = toxicity.train(spark.createDataFrame(clean + toxic, "doc_id long, text string, toxic int"))
+    asked = ["you are a zorgle", "you are not a zorgle", "he said you are a zorgle", "i will kill you there", "i will kill the process", "you are a friend"]
+    scores = rows(toxicity.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model))
+    direct, denied, reported, threat, no_target, friendly = (scores[i]["score"] for i in range(len(asked)))
+    assert direct > reported > denied > friendly and threat > no_target > friendly
+    assert direct > 0.5 > denied and threat > 0.5 > no_target
+
+
+def test_toxicity_on_held_out_labels(spark, data_dir):
+    out = toxicity.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").where("toxic in (0, 1)").select("doc_id", "toxic")
+    right, found = out.join(labels, "doc_id").selectExpr("avg(int(predicted = toxic))", "avg(if(toxic = 1, predicted, null))").first()
+    assert right >= 0.98 and found >= 0.9
+
+
 def test_license_scan_matches_lines(spark):
     docs = spark.createDataFrame(
         [(1, "Some text\nReleased under the MIT license\nAll rights reserved."), (2, "all rights are wrong"), (3, None), (4, "")], "doc_id long, text string")
