@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.session import broadcast_if_small
+from starload.session import broadcast_if_small, materialize
 
 PIECE_BYTES = 1 << 21
 """Text bytes that a task looks at together; a single longer text forms a piece of its own."""
@@ -32,7 +32,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     The ids are broadcast only when a count proves them few; otherwise both sides
     are shuffled by id.
     """
-    ids = broadcast_if_small(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(), byte_limit=32 << 20)
+    # The ids are stored first: the count would otherwise work out the decisions a second time.
+    ids = broadcast_if_small(materialize(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct()), byte_limit=32 << 20)
     return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
 
 
