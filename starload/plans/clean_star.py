@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.keys import surrogate_key
@@ -217,3 +217,57 @@ def matched_difference(rows: DataFrame) -> DataFrame:
 def matched_contact_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Do contact teams score lower than the other teams of their own school, gender and year?"""
     return matched_difference(cleaned(spark, folder).rows)
+
+
+def flag_sensitivity(rows: DataFrame) -> DataFrame:
+    """The matched comparison again for each sport, once with the sport as a contact sport and once as none.
+
+    ``sport, contact_sport``, then ``difference`` and ``matches`` ``_if_contact`` and
+    ``_if_not``; every other sport keeps its flag.  Only the groups of a school,
+    gender and year that have the sport are compared anew, from sums per sport, so
+    the work grows with the rows and not with rows times sports.
+    """
+    rows = materialize(rows.select("school_id", "gender", "year", "sport", "contact_sport", "academic_score"))
+    group, s = ["school_id", "gender", "year"], F.col("academic_score")
+    flag = F.coalesce("contact_sport", F.lit("-"))
+    parts = rows.where(s.isNotNull() & F.col("gender").isNotNull()).groupBy(*group, "sport", flag.alias("flag")).agg(F.sum(s).alias("total"), F.count(s).alias("n"))
+    within = Window.partitionBy(*group)
+    sides = {f"{side}_{c}": F.sum(F.when(F.col("flag") == side, F.col(c)).otherwise(0)).over(within) for side in "YN" for c in ("total", "n")}
+
+    def compared(moved_to: str | None) -> Column:
+        """``matched`` and ``difference`` of a group after its rows of this sport moved to one side."""
+        def side(name: str, c: str) -> Column:
+            if moved_to is None:
+                return F.col(f"{name}_{c}")
+            here = F.when(F.col("flag") == name, F.col(c)).otherwise(0)
+            return F.col(f"{name}_{c}") - here + (F.col(c) if moved_to == name else 0)
+
+        matched = (side("Y", "n") > 0) & (side("N", "n") > 0)
+        gap = F.try_divide(side("Y", "total"), side("Y", "n")) - F.try_divide(side("N", "total"), side("N", "n"))
+        return F.struct(matched.cast("int").alias("matched"), F.when(matched, gap).otherwise(0.0).alias("difference"))
+
+    groups = materialize(parts.withColumns(sides).select(
+        *group, "sport", compared(None).alias("now"), compared("Y").alias("if_contact"), compared("N").alias("if_not")))
+    schools = groups.groupBy(*group).agg(F.first("now").alias("now")).groupBy("school_id").agg(
+        F.sum("now.matched").alias("matches"), F.sum("now.difference").alias("difference"))
+    schools = materialize(schools)
+    mean = F.when(F.col("matches") > 0, F.col("difference") / F.col("matches")).otherwise(0.0)
+    base = schools.agg(F.coalesce(F.sum((F.col("matches") > 0).cast("int")), F.lit(0)), F.coalesce(F.sum("matches"), F.lit(0)), F.coalesce(F.sum(mean), F.lit(0.0))).first()
+
+    cases = ("if_contact", "if_not")
+    changes = groups.groupBy("school_id", "sport").agg(*(
+        F.sum(F.col(f"{case}.{c}") - F.col(f"now.{c}")).alias(f"{c}_{case}") for case in cases for c in ("matched", "difference"))).join(schools, "school_id")
+    sums = []
+    for case in cases:
+        matches, total = F.col("matches") + F.col(f"matched_{case}"), F.col("difference") + F.col(f"difference_{case}")
+        sums += [F.sum((matches > 0).cast("int") - (F.col("matches") > 0).cast("int")).alias(f"schools_{case}"), F.sum(f"matched_{case}").alias(f"matches_{case}"),
+                 F.sum(F.when(matches > 0, total / matches).otherwise(0.0) - mean).alias(f"means_{case}")]
+    found = rows.select("sport", "contact_sport").distinct().join(changes.groupBy("sport").agg(*sums), "sport", "left").na.fill(0)
+    return found.select("sport", "contact_sport", *(column for case in cases for column in (
+        F.try_divide(F.lit(base[2]) + F.col(f"means_{case}"), F.lit(base[0]) + F.col(f"schools_{case}")).alias(f"difference_{case}"),
+        (F.lit(base[1]) + F.col(f"matches_{case}")).cast("bigint").alias(f"matches_{case}"))))
+
+
+def contact_flag_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the matched comparison hangs on the contact flag of any single sport."""
+    return flag_sensitivity(cleaned(spark, folder).rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 from collections import defaultdict
 
@@ -182,3 +183,20 @@ def test_daily_load_stores_each_fact_key_once(spark, folder):
     loads.daily_incremental_load(spark, folder, "daily_keys_test")
     fact = spark.table("daily_keys_test.academic_score_snapshot_fact")
     assert checks.key_violation_summary(fact, ["date_key", "location_key", "sport_key", "school_key"]).first()["violating_rows"] == 0
+
+
+def test_flag_sensitivity_equals_the_comparison_with_changed_flags(spark):
+    rng, flags = random.Random(4), {"rugby": "Y", "judo": "Y", "golf": "N", "chess": None, "rowing": "N", "unscored": "Y"}
+    made = [(school, gender, sport, flag, year, None if sport == "unscored" or rng.random() < 0.1 else rng.randrange(700, 1000))
+            for school in range(6) for gender in ("M", "F", None) for year in (2004, 2005) for sport, flag in flags.items() if rng.random() < 0.5]
+    rows = spark.createDataFrame(made, "school_id long, gender string, sport string, contact_sport string, year int, academic_score int")
+    out = {r["sport"]: r for r in clean_star.flag_sensitivity(rows).collect()}
+    assert {sport: r["contact_sport"] for sport, r in out.items()} == flags
+    for sport in flags:
+        for case, flag in (("if_contact", "Y"), ("if_not", "N")):
+            changed = rows.withColumn("contact_sport", F.when(F.col("sport") == sport, flag).otherwise(F.col("contact_sport")))
+            wanted = clean_star.matched_difference(changed).first()
+            assert out[sport][f"matches_{case}"] == wanted["matches"]
+            assert out[sport][f"difference_{case}"] == pytest.approx(wanted["mean_difference"])
+    alone = clean_star.flag_sensitivity(rows.where("sport = 'rugby'")).first()
+    assert (alone["difference_if_contact"], alone["matches_if_contact"], alone["matches_if_not"]) == (None, 0, 0)
