@@ -1,16 +1,16 @@
 """Versioned keys: the current value per key (upsert), its change history, and merges into a stored table.
 
-Parquet has no MERGE, so :func:`merge_into` rewrites only the partitions that a
-batch touches: the stored table is partitioned by a hash bucket of its key, the
-batch's buckets are found first (at most ``buckets`` values), the old rows of
-those buckets are read with partition pruning, merged with the batch and
-written back with dynamic partition overwrite.  The merged rows are materialised
-in the checkpoint folder before the overwrite, so the write never reads the
-files it replaces and a lost executor recomputes from the checkpoint.
+Parquet has no MERGE, so :func:`merge_into` rewrites only the parts that a batch
+touches.  The stored table is cut into hash buckets of its key.  A merge writes the
+touched buckets anew, in a folder of its own, and then enters them in the table's
+merge log in one step; readers take each bucket from the last merge that the log
+names for it.  A merge that stops half-way thus changes nothing, and can be
+repeated.  Folders of replaced buckets stay until someone clears them away.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +22,7 @@ from starload.operators.incremental import last_per_key, new_records
 from starload.session import broadcast_if_small, materialize
 
 BUCKET_COL = "_bucket"
+MERGE_LOG_SCHEMA = "merge_number int, bucket int, attempt string"
 # A key with more versions than this is ordered in runs rather than in one task.
 HOT_KEY_ROWS = 100_000
 
@@ -141,41 +142,60 @@ def merge_into(
     updates: DataFrame,
     keys: Sequence[str],
     buckets: int,
+    removed: DataFrame | None = None,
 ) -> int:
-    """Upsert ``updates`` (one row per key) into the Parquet table at ``path``; returns the rows merged.
+    """Upsert ``updates`` (one row per key) into the table at ``path`` and delete the keys of ``removed``; returns the rows merged.
 
-    Changed keys are updated and new keys inserted; keys absent from ``updates``
-    keep their rows.  Re-running the same merge changes nothing.  The table at
-    ``path`` is created by the first merge, partitioned by ``_bucket``.
+    Changed keys are updated and new keys inserted; all other keys keep their
+    rows.  Re-running the same merge changes nothing.  The first merge creates the
+    table; later ones must name the same ``keys`` and ``buckets``.
     """
-    staged = materialize(updates.withColumn(BUCKET_COL, key_bucket(keys, buckets)))
-    touched = [r[0] for r in staged.select(BUCKET_COL).distinct().collect()]
+    bucket = key_bucket(keys, buckets)
+    staged = materialize(updates.withColumn(BUCKET_COL, bucket))
+    replaced = staged.select(*keys, BUCKET_COL)
+    if removed is not None:
+        replaced = materialize(replaced.unionByName(removed.select(*keys).withColumn(BUCKET_COL, bucket)))
+    touched = [r[0] for r in replaced.select(BUCKET_COL).distinct().collect()]
     if not touched:
         return 0
-    if _exists(spark, path):
-        current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
-        kept = new_records(staged.select(*keys), current, keys)
-        merged = materialize(kept.unionByName(staged))
-    else:
-        merged = staged
-    (
-        merged.repartition(BUCKET_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
+    merged = staged
+    if is_stored(spark, path):
+        current = _stored_buckets(spark, path).where(F.col(BUCKET_COL).isin(touched))
+        merged = new_records(replaced, current, keys).unionByName(staged)
+
+    attempt = f"a{uuid.uuid4().hex}"
+    target = f"{path}/rows/attempt={attempt}"
+    merged.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(target)
+    filled = {r[0] for r in spark.read.schema(merged.schema).parquet(target).select(BUCKET_COL).distinct().collect()}
+    number = 1 + (_merge_log(spark, path).agg(F.max("merge_number")).first()[0] or 0)
+    entries = [(number, b, attempt if b in filled else None) for b in touched]
+    spark.createDataFrame(entries, MERGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/merge_log")
     return staged.count()
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table written by :func:`merge_into`, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COL)
+    return _stored_buckets(spark, path).drop(BUCKET_COL)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a merge into the table at ``path`` has been completed."""
+    return not _merge_log(spark, path).isEmpty()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _merge_log(spark: SparkSession, path: str) -> DataFrame:
+    """The buckets that each complete merge wrote; ``attempt`` is null where a merge left a bucket without rows."""
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        return spark.read.schema(MERGE_LOG_SCHEMA).parquet(f"{path}/merge_log")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MERGE_LOG_SCHEMA)
+
+
+def _stored_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows with their bucket, read from one folder per bucket."""
+    last = _merge_log(spark, path).groupBy("bucket").agg(F.max(F.struct("merge_number", "attempt")).alias("last")).select("bucket", "last.attempt")
+    folders = [f"{path}/rows/attempt={r['attempt']}/{BUCKET_COL}={r['bucket']}" for r in last.where("attempt is not null").collect()]
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*(folders or [f"{path}/rows"])).drop("attempt")
+    return rows if folders else rows.where(F.lit(False))

@@ -16,6 +16,7 @@ from starload.functions.keys import surrogate_key
 from starload.functions.text import normalize_name
 from starload.operators import checks
 from starload.operators.incremental import last_per_key, new_records
+from starload.operators.net_means import net_means
 from starload.operators.reshape import unpivot_periods
 from starload.plans import athletics as A
 from starload.plans.deliveries import DELIVERY_ORDER
@@ -271,3 +272,9 @@ def flag_sensitivity(rows: DataFrame) -> DataFrame:
 def contact_flag_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How far the matched comparison hangs on the contact flag of any single sport."""
     return flag_sensitivity(cleaned(spark, folder).rows)
+
+
+def sport_scores_net_of_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sports score low, apart from which schools offer them in which years?"""
+    means = net_means(cleaned(spark, folder).rows, ["gender", "sport", "contact_sport"], ["school_id", "year"], "academic_score")
+    return means.withColumnRenamed("linked_items", "linked_sports")

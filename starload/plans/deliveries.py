@@ -16,7 +16,7 @@ from starload.operators.incremental import first_per_key, last_per_key, new_reco
 from starload.operators.reshape import union_all
 from starload.operators.versions import change_history, latest_versions
 from starload.plans import athletics as A
-from starload.session import fresh_dir
+from starload.session import broadcast_if_small, fresh_dir
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_number"]
 LINE_KEY = ["file_name", "line_number"]
@@ -106,12 +106,13 @@ def approx_distinct_teams_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ versions
 
-def team_versions(spark: SparkSession, folder: str, latest_only: bool = False) -> DataFrame:
+def team_versions(spark: SparkSession, folder: str, latest_only: bool = False, without: DataFrame | None = None) -> DataFrame:
     """All versions of every team-year: main-file long rows, then each distinct delivered line's long rows.
 
     A delivered line holds all years of its team, so a team's last line has the
     last delivered version of every year.  With ``latest_only`` that line is chosen
-    before lines are unpivoted, and the others are left out.
+    before lines are unpivoted, and the others are left out.  Lines of the files
+    that ``without`` names (by ``file_name``) do not count.
 
     Columns: the key, the measures, ``file_name``, ``line_number``, ``received_at``
     (null for the main file) and the ordering columns ``_src`` (0 main, 1 delivery),
@@ -125,6 +126,8 @@ def team_versions(spark: SparkSession, folder: str, latest_only: bool = False) -
         F.coalesce(F.col("num_athletes").cast("bigint"), F.lit(-(2**62))).alias("_a"),
     )
     lines = A.read_source(spark, folder, "score_deliveries")
+    if without is not None:
+        lines = lines.join(broadcast_if_small(without.select("file_name")), "file_name", "left_anti")
     lines = last_per_key(A.parse_labels(lines), A.TEAM_KEY, DELIVERY_ORDER) if latest_only else lines.dropDuplicates(LINE_KEY)
     sent = A.long_rows(lines, ("file_name", "line_number", "received_at")).select(
         *A.TEAM_YEAR_KEY, "num_athletes", "academic_score", "file_name", "line_number", "received_at",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.versions import read_merged
+from starload.operators.versions import is_stored, merge_into, read_merged
 from starload.plans import athletics as A
 from starload.plans.deliveries import DELIVERY_ORDER, LINE_KEY, late_files, latest_scores, team_versions
 from starload.streaming.landing import stream_file_counts, stream_merge_latest, stream_unseen_rows
@@ -38,7 +38,7 @@ def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, s
         try:
             spark.read.parquet(f"{state}/target").schema
         except Exception:
-            start.write.parquet(f"{state}/target")
+            start.write.mode("append").parquet(f"{state}/target")  # a first run cut short leaves the folder without rows
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{state}/target'")
     stream_unseen_rows(
         spark, landing, A.SCORE_DELIVERIES_SCHEMA,
@@ -57,11 +57,7 @@ def latest_team_year_scores(spark: SparkSession, landing: str, folder: str, stat
     stored one.
     """
     path = f"{state}/current"
-    from starload.operators.versions import merge_into
-
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
+    if not is_stored(spark, path):
         main = team_versions(spark, folder).where(F.col("_src") == 0)
         merge_into(spark, path, latest_scores(main), A.TEAM_YEAR_KEY, CURRENT_BUCKETS)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import normalize_name_text
 from starload.operators import checks
+from starload.operators.versions import merge_into, read_merged
 from starload.plans import athletics as A
-from starload.plans import clean_star, loads, school_versions
+from starload.plans import clean_star, deliveries, loads, school_versions
 from starload.sources.load_store import LoadStore
 
 
@@ -179,6 +180,21 @@ def test_report_per_file_adds_up(spark, folder):
     assert all(0 <= r["inserted_rows"] <= r["delivered_rows"] for r in rows) and any(r["inserted_rows"] == 0 for r in rows)
 
 
+def test_withdrawn_files_can_be_merged_again(spark, folder):
+    def stored():
+        return sorted(map(str, read_merged(spark, path).select(*loads.CURRENT_COLUMNS).collect()))
+
+    path, late = loads.store_current_scores(spark, folder), deliveries.late_delivery_files(spark, folder)
+    before = stored()
+    report = loads.withdraw_files(spark, folder, path, late)
+    changed, without = report.count(), stored()
+    assert changed and without == sorted(map(str, deliveries.latest_scores(deliveries.team_versions(spark, folder, without=late)).collect()))
+    assert len(before) - len(without) == report.where("removed").count() and len(set(before) - set(without)) == changed
+    assert loads.withdraw_files(spark, folder, path, late).isEmpty() and stored() == without
+    merge_into(spark, path, loads.current_scores(spark, folder), A.TEAM_YEAR_KEY, loads.CURRENT_BUCKETS)
+    assert stored() == before
+
+
 def test_daily_load_stores_each_fact_key_once(spark, folder):
     loads.daily_incremental_load(spark, folder, "daily_keys_test")
     fact = spark.table("daily_keys_test.academic_score_snapshot_fact")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.versions import change_history, latest_versions, merge_into, read_merged
+from starload.operators.versions import change_history, is_stored, latest_versions, merge_into, read_merged
 from starload.session import fresh_dir
 
 SCHEMA = "k string, o int, v int"
@@ -27,6 +28,36 @@ def test_merge_updates_inserts_and_is_idempotent(spark):
     assert once == twice == sorted([("a", 1), ("b", 20), (None, None), ("c", 30)], key=str)
 
 
+def test_merge_deletes_and_empties_buckets(spark):
+    path = fresh_dir(spark, "merge")
+    start = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    assert not is_stored(spark, path)
+    merge_into(spark, path, start, ["k"], 4)
+    merge_into(spark, path, start.where("k = 'a'").withColumn("v", F.lit(9)), ["k"], 4, removed=start.where("k is null"))
+    assert {tuple(r) for r in read_merged(spark, path).collect()} == {("a", 9), ("b", 2)}
+    merge_into(spark, path, start.limit(0), ["k"], 4, removed=start)
+    assert read_merged(spark, path).columns == ["k", "v"] and read_merged(spark, path).isEmpty()
+    merge_into(spark, path, start, ["k"], 4)
+    assert read_merged(spark, path).count() == 3
+
+
+def test_merge_that_stops_half_way_changes_nothing(spark, monkeypatch):
+    path = fresh_dir(spark, "merge")
+    start = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    updates = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    merge_into(spark, path, start, ["k"], 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(type(spark), "createDataFrame", stop)  # the rows are written, the log entry is not
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_into(spark, path, updates, ["k"], 2)
+    monkeypatch.undo()
+    assert {tuple(r) for r in read_merged(spark, path).collect()} == {("a", 1), ("b", 2)}
+    merge_into(spark, path, updates, ["k"], 2)
+    assert {tuple(r) for r in read_merged(spark, path).collect()} == {("a", 1), ("b", 20), ("c", 30)}
+
+
 def test_change_history_emits_changes_only(spark):
     rows = [("a", 1, 5), ("a", 2, 5), ("a", 3, None), ("a", 4, None), ("a", 5, 5), ("b", 1, 1)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("t", __import__("pyspark.sql.functions", fromlist=["col"]).col("o"))
