@@ -1,14 +1,14 @@
 """Prepare a text corpus for training: stages that each read all that the stage before has kept.
 
-``documents`` loses toxic texts, exact copies, near duplicates and texts with
-benchmark passages, in this order; the last stage encodes what remains.
+``documents`` loses toxic texts, exact copies and near duplicates, then the passages
+that it shares with the benchmark; the last stage encodes what remains.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.llm.decontamination import drop_contaminated
+from starload.llm.decontamination import cut_benchmark_passages
 from starload.llm.exact_dedup import drop_exact_copies
 from starload.llm.piece_codec import token_counts
 from starload.llm.shingle_join import drop_near_duplicates
@@ -21,7 +21,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("exact copies", drop_exact_copies),
     ("near duplicates", drop_near_duplicates),
-    ("benchmark passages", drop_contaminated),
+    ("benchmark passages", cut_benchmark_passages),
     ("tokens", token_counts),
 ]
 

@@ -17,13 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starload.llm.text import Piece, Words, byte_values, find_words, pieces, table, without
+from starload.llm.text import Piece, Words, byte_values, find_words, pieces, table
+from starload.session import materialize
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
+PART_BYTES = 2 << 20
 SAMPLE_STEP = 4
 
 IS_WORD = np.zeros(256, bool)
@@ -154,51 +158,106 @@ def find_windows(words: Words, known: Windows) -> tuple[np.ndarray, np.ndarray]:
     return source[index.locate(ranges(low[found], counts))], np.repeat(found, counts)
 
 
-def scan(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Where benchmark windows occur in each text.
+def benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Windows]:
+    """The benchmark's windows in parts of about ``part_bytes`` of text, one after the other; an item is never split."""
+    items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    count = size // part_bytes + 1
+    for part in range(count):
+        yield benchmark_windows([tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == part).collect()])
+
+
+FOUND = "n_words long, n_hit long, spans array<struct<start long, end long>>, items array<string>"
 
-    Returns ``doc_id, n_words, n_hit, spans, items`` per row: the number of words,
-    those inside any window's occurrence, the spans to remove (byte offsets in the
-    UTF-8 text) and the ids of the items found, sorted as strings.  Null and
-    empty texts have no words.  Benchmark rows without words match nothing; a null
-    ``item_id`` counts as an empty string.  The benchmark is the query set and is
-    sent to every task, so its windows have to fit there.
-    """
-    rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").where("text is not null").collect()
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows([tuple(r) for r in rows]))
 
-    def shard(piece: Piece, known: Windows) -> dict[str, list]:
+def search(rows: DataFrame, benchmark: DataFrame, rest: bool = False, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Where benchmark windows occur in each ``text`` of ``rows``, which has one further column, ``row``.
+
+    Returns ``row``, ``text``, ``n_words``, ``n_hit`` (words inside any window's
+    occurrence), ``spans`` (to remove, as byte offsets in the UTF-8 text) and
+    ``items`` (ids of the items found, sorted as strings).  With ``rest`` the text is
+    what the spans leave, each stretch on a line of its own; otherwise it is null.
+    A benchmark of more than ``part_bytes`` is searched for part by part, so that no
+    more than one part has to fit into a task; the findings are stored in between.
+    """
+    spark = rows.sparkSession
+    found = rows.select("row", "text", F.expr("cast(array() as array<struct<start long, end long>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
+    row_type = found.schema["row"]
+    known = benchmark_parts(benchmark, part_bytes)
+    part = next(known)
+    while part is not None:
+        following = next(known, None)
+        found = _search_part(found, spark.sparkContext.broadcast(part), row_type, "whole" if following else "rest" if rest else "none")
+        if following:
+            found = materialize(found)
+        part = following
+    return found
+
+
+def _search_part(rows: DataFrame, shared: Broadcast, row_type: StructField, text: str) -> DataFrame:
+    """Add the findings of one benchmark part to those in ``spans`` and ``items``."""
+
+    def shard(piece: Piece, known: Windows, spans: pa.ListArray, items: pa.ListArray) -> dict[str, list]:
         words = find_words(piece, IS_WORD, VALUES)
         at, window = find_windows(words, known)
         size, texts = len(words.hashes), len(piece.offsets) - 1
-        marks = np.bincount(at, minlength=size + 1) - np.bincount(at + known.lengths[window], minlength=size + 1)
+        base, earlier = np.repeat(piece.offsets[:-1], np.diff(spans.offsets.to_numpy())), spans.flatten()
+        begin = np.searchsorted(words.starts, earlier.field("start").to_numpy() + base)
+        end = np.searchsorted(words.ends, earlier.field("end").to_numpy() + base, "right")
+        marks = np.bincount(np.concatenate([at, begin]), minlength=size + 1) - np.bincount(np.concatenate([at + known.lengths[window], end]), minlength=size + 1)
         covered = np.concatenate([[False], np.cumsum(marks)[:size] > 0, [False]])
         sums = np.concatenate([[0], np.cumsum(covered[1:-1])])
         breaks = np.zeros(size + 1, bool)
         breaks[words.rows] = True
         starts = np.flatnonzero(covered[1:-1] & (breaks[:-1] | ~covered[:-2]))
         ends = np.flatnonzero(covered[1:-1] & (breaks[1:] | ~covered[2:]))
-        spans: list[list] = [[] for _ in range(texts)]
-        for text, a, b in zip(np.searchsorted(words.rows, starts, "right") - 1, words.starts[starts], words.ends[ends]):
-            spans[text].append({"start": int(a - piece.offsets[text]), "end": int(b - piece.offsets[text])})
-        items: list[set] = [set() for _ in range(texts)]
+        removed: list[list] = [[] for _ in range(texts)]
+        for row, a, b in zip(np.searchsorted(words.rows, starts, "right") - 1, words.starts[starts], words.ends[ends]):
+            removed[row].append({"start": int(a - piece.offsets[row]), "end": int(b - piece.offsets[row])})
+        names = [set(i) for i in items.to_pylist()]
         pairs = np.unique((np.searchsorted(words.rows, at, "right") - 1) * max(1, len(known.items)) + window)
-        for text, w in zip(*divmod(pairs, max(1, len(known.items)))):
-            items[text].update(known.items[w])
-        return {"n_words": np.diff(words.rows), "n_hit": np.diff(sums[words.rows]), "spans": spans, "items": list(map(sorted, items))}
+        for row, w in zip(*divmod(pairs, max(1, len(known.items)))):
+            names[row].update(known.items[w])
+        return {"n_words": np.diff(words.rows), "n_hit": np.diff(sums[words.rows]), "spans": removed, "items": list(map(sorted, names))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column("text"), SHARD_BYTES):
-                found = shard(piece, shared.value)
+                row, whole, spans, items = (batch.column(c).slice(piece.first, len(piece.offsets) - 1) for c in ("row", "text", "spans", "items"))
+                found = shard(piece, shared.value, spans, items)
+                left = whole if text == "whole" else remaining(whole, found["spans"]) if text == "rest" else pa.nulls(len(whole), pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(piece.first, len(piece.offsets) - 1),
-                     pa.array(found["n_words"], pa.int64()), pa.array(found["n_hit"], pa.int64()),
+                    [row, left, pa.array(found["n_words"], pa.int64()), pa.array(found["n_hit"], pa.int64()),
                      pa.array(found["spans"], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(found["items"], pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "spans", "items"])
+                     pa.array(found["items"], pa.list_(pa.string()))], ["row", "text", "n_words", "n_hit", "spans", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, n_hit long, spans array<struct<start long, end long>>, items array<string>")
+    schema = StructType([row_type, StructField("text", StringType()), *StructType.fromDDL(FOUND)])
+    return rows.select("row", "text", "spans", "items").mapInArrow(run, schema)
+
+
+def remaining(texts: pa.Array, spans: list[list[dict]]) -> pa.Array:
+    """The texts without the bytes of their spans; a line break stands where something was cut."""
+    if not any(spans):
+        return texts
+    left = texts.to_pylist()
+    for i, cuts in enumerate(spans):
+        if cuts:
+            data = left[i].encode()
+            edges = [0, *(edge for cut in cuts for edge in (cut["start"], cut["end"])), len(data)]
+            stretches = [data[a:b].decode().strip() for a, b in zip(edges[::2], edges[1::2])]
+            left[i] = "\n".join(filter(None, stretches))
+    return pa.array(left, texts.type)
+
+
+def scan(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``doc_id, n_words, n_hit, spans, items`` of each document, as :func:`search` finds them.
+
+    Null and empty texts have no words.  Repeated rows are searched and returned one
+    by one.  Benchmark rows without words match nothing; a null ``item_id`` counts as
+    an empty string.
+    """
+    return search(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), benchmark, part_bytes=part_bytes).select(
+        F.col("row").alias("doc_id"), "n_words", "n_hit", "spans", "items")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +268,27 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the documents that hold any benchmark window."""
-    return without(docs, scan(docs, table(spark, folder, "benchmark")).where("n_hit > 0"))
+def cut_passages(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """``docs`` with the benchmark's passages cut out of their texts; a text of nothing else goes.
+
+    All other rows stay as they are, repeated ones and those with null or empty
+    texts included.  A column ``n_chars`` follows the new length of a cut text.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select(F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others))).alias("row"), "text")
+    found = search(packed, benchmark, rest=True, part_bytes=part_bytes).where("n_hit = 0 or n_hit < n_words")
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        value = F.col(f"row.c{others.index(name)}")
+        if name == "n_chars":
+            value = F.when(F.col("n_hit") > 0, F.char_length("text").cast(docs.schema[name].dataType)).otherwise(value)
+        return value.alias(name)
+
+    return found.select(*map(column, docs.columns))
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without the passages that they share with the benchmark table of the folder."""
+    return cut_passages(docs, table(spark, folder, "benchmark"))

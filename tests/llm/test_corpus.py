@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starload.llm import components, decontamination, exact_dedup, license_scan, personal_data, piece_codec, repeated_passages, shingle_join, toxicity
 
 
@@ -182,7 +183,8 @@ def test_long_runs_and_frequent_passages(spark):
     assert out == without_repeats(made) | {None: notice.encode()}
 
 
-def test_benchmark_windows_equal_brute_force(spark, docs, texts):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100])
+def test_benchmark_windows_equal_brute_force(spark, docs, texts, part_bytes):
     items = [(1, " ".join(texts[17].split()[20:45])), (2, "Two WORDS"), (3, None), (4, "..."), (5, texts[14][3000:3400]), (5, "ab c")]
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t))
     windows: dict[tuple, set] = {}
@@ -190,7 +192,7 @@ def test_benchmark_windows_equal_brute_force(spark, docs, texts):
         w = words(text)
         for k in range(max(1, len(w) - 9) if w else 0):
             windows.setdefault(tuple(w[k : k + 10]), set()).add(str(item))
-    out = rows(decontamination.scan(docs, spark.createDataFrame(items, "item_id long, text string")))
+    out = rows(decontamination.scan(docs, spark.createDataFrame(items, "item_id long, text string"), part_bytes))
     for i, text in texts.items():
         w, found = words(text), set()
         hit = [False] * len(w)
@@ -202,6 +204,40 @@ def test_benchmark_windows_equal_brute_force(spark, docs, texts):
         assert (out[i]["n_words"], out[i]["n_hit"], out[i]["items"]) == (len(w), sum(hit), sorted(found)), i
 
 
+def test_cutting_benchmark_passages(spark):
+    question = "Which of these seven rivers flows north past the old city of Bree"
+    benchmark = spark.createDataFrame([(1, question), (2, None)], "item_id long, text string")
+    made = [(1, f"Öne before.  {question.upper()}? And after", 0, "x"), (2, question, 0, None), (None, None, 7, "z"), (4, "", 7, None), (5, " clean  text\n", 7, "y"), (5, " clean  text\n", 7, "y")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, n_chars int, row string")
+    for part_bytes in (1 << 20, 10):
+        out = decontamination.cut_passages(docs, benchmark, part_bytes)
+        cut = "Öne before.\n? And after"
+        assert out.schema == docs.schema and Counter(map(tuple, out.collect())) == Counter([(1, cut, len(cut), "x"), *made[2:]])
+    assert decontamination.cut_passages(docs.limit(0), benchmark).collect() == []
+    assert decontamination.cut_passages(docs, benchmark.limit(0)).count() == len(made)
+
+
+def test_pipeline_from_end_to_end(spark, data_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    def words(text):
+        return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(text or ""))
+
+    def windows(text):
+        w = words(text)
+        return {tuple(w[k : k + 10]) for k in range(max(1, len(w) - 9) if w else 0)}
+
+    folder = f"{data_dir}/sf0.001"
+    given = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    benchmark = set().union(*(windows(r["text"]) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()))
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    kept = {r["doc_id"]: library.decode(np.frombuffer(r["ids"], "<u4").tolist()) for r in corpus_pipeline.run(spark, folder).collect()}
+    assert 0 < len(kept) < len(given) and kept.keys() <= given.keys()
+    assert len(set(kept.values())) == len(kept)
+    assert not any(windows(text) & benchmark for text in kept.values())
+    assert any(windows(given[i]) & benchmark for i in kept)  # such a document stays, without the passage
+
+
 def test_piece_codec_equals_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
