@@ -91,10 +91,12 @@ def beginnings(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
     """Signatures of how each set begins under every order, and the sets' numbers.
 
     Sets of neighbouring size classes use the larger one's orders, so a set has the
-    signatures of its own class and of the next.  A class with a single shingle of
-    the set often agrees by chance, in any two texts with a phrase in common.  So a
-    set whose larger classes outnumber the differences to any similar set has only
-    those as signatures: one of them is the same in both.  An order whose class of
+    signatures of its own class and of the next.  A class with few shingles of the
+    set often agrees by chance, in any two texts with a phrase in common.  So a set
+    has only its largest classes as signatures (of equal size, those with the
+    highest hash), one more than its differences to any similar set.  Of two similar
+    sets, take the one whose smallest signature is the larger: the other agrees in
+    one of its classes, and has that as a signature too.  An order whose class of
     shingles a set lacks says nothing; where so many are missing that a similar set
     could agree on those alone, the set's prefix shingles are signatures as well.
     """
@@ -117,9 +119,8 @@ def beginnings(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarr
         # A similar set has at most 100 / percent times the size, so it differs in no more than this many shingles.
         differences = np.minimum(most, sizes * (100 - percent) // percent)
         sparse |= np.bincount(text, minlength=len(sets)) <= differences
-        several = np.diff(cuts, append=len(slot)) > 1
-        enough = np.bincount(text[several], minlength=len(sets)) > differences
-        kept = several | ~enough[text]
+        largest = np.lexsort((~signature, -np.diff(cuts, append=len(slot)), text))
+        kept = largest[np.arange(len(text)) - np.searchsorted(text, text) <= differences[text]]
         found.append((signature[kept], text[kept]))
     few = sparse[owner]
     first_few = prefixes(shingles[few], sizes[sparse], 0, percent)
@@ -160,6 +161,34 @@ def _candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return linked_components(materialize(links.select(F.col("before").alias("a"), F.col("doc_id").alias("b")).distinct()))
 
 
+def _split_large(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """``groups`` with those too large for one task cut into texts connected by their rarest shingles.
+
+    The more texts there are, the more of them are tied together by chance phrases,
+    and all blocks of a group are compared with each other.  Similar sets share a
+    prefix shingle under any order, so also with the rarest first.  There a text
+    without similar ones has mostly shingles of its own, which tie it to nothing.
+    """
+    def emit(ids: np.ndarray, sets: list[np.ndarray]) -> list:
+        sizes = np.array([len(s) for s in sets], np.int64)
+        return [np.repeat(ids, sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
+
+    total = groups.groupBy("component").agg(F.sum("n_shingles").alias("total")).where(2 * F.col("total") >= BLOCK_SHINGLES)
+    large = materialize(groups.join(total.select("component"), "component", "left_semi"))
+    if large.isEmpty():
+        return groups
+    wanted = broadcast_if_small(large.select("node"), byte_limit=32 << 20)
+    rows = _over_sets(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi"), "doc_id long, size long, shingle long", words, emit)
+    shared = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle")
+    text = Window.partitionBy("doc_id")
+    place = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "shingle"))
+    prefix = materialize(shared.withColumn("place", place).where(f"place <= size - ({percent} * size + 99) div 100 + 1").select("shingle", "doc_id"))
+    links = prefix.join(prefix.groupBy("shingle").agg(F.min("doc_id").alias("a")), "shingle").where("a != doc_id")
+    split = linked_components(materialize(links.select("a", F.col("doc_id").alias("b")).distinct()))
+    small = groups.join(total.select("component"), "component", "left_anti")
+    return materialize(small.unionByName(split.join(large.select("node", "n_shingles"), "node")))
+
+
 def _links(batch: pa.Table, percent: int) -> pa.Table:
     """Each linked text of one block pair with the smallest id that links lead to there."""
     batch = batch.sort_by("doc_id")
@@ -258,7 +287,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     kept = classes.select(F.col("class_id").alias("node"), "n_shingles")
 
     groups = materialize(_candidate_groups(single, words, percent).join(kept, "node"))
-    components = _linked(single, groups, words, percent)
+    components = _linked(single, _split_large(single, groups, words, percent), words, percent)
     final = materialize(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         *digest, F.coalesce("component", "class_id").alias("component_id")))
     return rows.join(final.hint("merge"), digest, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -128,6 +128,20 @@ def test_texts_with_a_phrase_in_common_are_not_compared(spark):
     assert sum(r["count"] for r in groups.collect()) < 40
 
 
+def test_large_groups_of_texts_with_common_phrases_are_cut_before_the_comparison(spark, monkeypatch):
+    """Long common phrases tie all texts together; only those with a real copy may be compared, and each copy must be found."""
+    rng = np.random.default_rng(7)
+    own, phrases = ([[f"{kind}{w}" for w in rng.integers(0, 10**9, size)] for _ in range(101)] for kind, size in (("o", 100), ("p", 50)))
+    made = [" ".join([*phrases[k], *own[k], *phrases[k + 1]]) for k in range(100)]
+    made += [f"{text} copy{k}" for k, text in enumerate(made[:10])]
+    docs, compared, real = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), [], shingle_join._linked
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 600)
+    monkeypatch.setattr(shingle_join, "_linked", lambda docs, groups, *rest: compared.append(groups.count()) or real(docs, groups, *rest))
+    out = rows(shingle_join.near_duplicate_groups(docs, 5, 80))
+    assert {i: r["component_id"] for i, r in out.items()} == {i: i - 100 if i >= 100 else i for i in range(110)}
+    assert compared == [20]
+
+
 def test_sets_at_the_limit_share_a_beginning():
     rng = np.random.default_rng(6)
     for size in [*range(1, 60), 150, 700]:
