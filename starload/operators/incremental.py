@@ -38,20 +38,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     Implemented as a per-key minimum of a struct led by the order columns, which
     aggregates partially before the shuffle, so a key with very many rows costs
-    one row per task.
+    one row per task.  All columns of ``df`` are shuffled: leave out what is not needed.
     """
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in rest])
-    picked = df.groupBy(*keys).agg(F.min(packed).alias("__first"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__first.__v_{c}").alias(c) for c in df.columns])
+    return _extreme_per_key(df, keys, order, F.min)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``; see :func:`first_per_key`."""
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in rest])
-    picked = df.groupBy(*keys).agg(F.max(packed).alias("__last"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__last.__v_{c}").alias(c) for c in df.columns])
+    return _extreme_per_key(df, keys, order, F.max)
+
+
+def _extreme_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
+    """The row of each key whose order columns, then other columns, are the minimum or maximum."""
+    packed = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    picked = df.groupBy(*keys).agg(extreme(F.struct(*[F.col(c).alias(f"_{n}") for n, c in enumerate(packed)])).alias("__row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"__row._{packed.index(c)}").alias(c) for c in df.columns])
 
 
 @dataclass

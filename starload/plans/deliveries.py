@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.keys import encode_key
 from starload.operators.incremental import first_per_key, last_per_key, new_records
-from starload.operators.reshape import union_all
+from starload.operators.reshape import union_all, unpivot_periods
 from starload.operators.versions import change_history, latest_versions
 from starload.plans import athletics as A
-from starload.session import broadcast_if_small, fresh_dir
+from starload.session import broadcast_if_small, fresh_dir, materialize
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_number"]
 LINE_KEY = ["file_name", "line_number"]
@@ -106,59 +106,79 @@ def approx_distinct_teams_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ versions
 
-def team_versions(spark: SparkSession, folder: str, latest_only: bool = False, without: DataFrame | None = None) -> DataFrame:
-    """All versions of every team-year: main-file long rows, then each distinct delivered line's long rows.
+VALUES = [template.format(y) for y in A.YEARS for template in A.MEASURES.values()]
 
-    A delivered line holds all years of its team, so a team's last line has the
-    last delivered version of every year.  With ``latest_only`` that line is chosen
-    before lines are unpivoted, and the others are left out.  Lines of the files
-    that ``without`` names (by ``file_name``) do not count.
 
-    Columns: the key, the measures, ``file_name``, ``line_number``, ``received_at``
-    (null for the main file) and the ordering columns ``_src`` (0 main, 1 delivery),
-    ``_s`` and ``_a`` (the main file's tie-break on score, then athletes, nulls lowest).
+def main_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per team of the main file, with each year's highest score (then most athletes, nulls lowest).
+
+    Columns as in :func:`sent_lines`; file, line and arrival are null.
+    """
+    years = [F.max(F.struct(f"score_{y}", f"athletes_{y}")).alias(f"_{y}") for y in A.YEARS]
+    best = A.parse_labels(A.read_source(spark, folder, "team_scores")).groupBy(*A.TEAM_KEY).agg(*years)
+    unsent = [F.lit(None).cast(A.SCORE_DELIVERIES_SCHEMA[c].dataType).alias(c) for c in DELIVERY_ORDER]
+    return best.select(*A.TEAM_KEY, *unsent, *[F.col(f"_{c[-4:]}.{c}") for c in VALUES])
+
+
+def sent_lines(spark: SparkSession, folder: str, without: DataFrame | None = None) -> DataFrame:
+    """The delivered lines with parsed team, file, line, arrival and the values of all years.
+
+    Lines of the files that ``without`` names (by ``file_name``) are left out.
     """
-    main = A.team_long(spark, folder).select(
-        *A.TEAM_YEAR_KEY, "num_athletes", "academic_score",
-        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_number"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit(0).alias("_src"),
-        F.coalesce(F.col("academic_score").cast("bigint"), F.lit(-(2**62))).alias("_s"),
-        F.coalesce(F.col("num_athletes").cast("bigint"), F.lit(-(2**62))).alias("_a"),
-    )
     lines = A.read_source(spark, folder, "score_deliveries")
     if without is not None:
         lines = lines.join(broadcast_if_small(without.select("file_name")), "file_name", "left_anti")
-    lines = last_per_key(A.parse_labels(lines), A.TEAM_KEY, DELIVERY_ORDER) if latest_only else lines.dropDuplicates(LINE_KEY)
-    sent = A.long_rows(lines, ("file_name", "line_number", "received_at")).select(
-        *A.TEAM_YEAR_KEY, "num_athletes", "academic_score", "file_name", "line_number", "received_at",
-        F.lit(1).alias("_src"), F.lit(0).cast("bigint").alias("_s"), F.lit(0).cast("bigint").alias("_a"),
-    )
-    return main.unionByName(sent)
+    return team_lines(lines)
+
 
+def team_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines with only their parsed team, file, line, arrival and values."""
+    return A.parse_labels(lines).select(*A.TEAM_KEY, *DELIVERY_ORDER, *VALUES)
 
-VERSION_ORDER = ["_src", "received_at", "file_name", "line_number", "_s", "_a"]
+
+def line_scores(lines: DataFrame) -> DataFrame:
+    """One row per line and year: the team-year key, the measures, and the line's file, number and arrival."""
+    long = unpivot_periods(lines, [*A.TEAM_KEY, *DELIVERY_ORDER], A.YEARS, A.MEASURES)
+    return long.select(*A.TEAM_YEAR_KEY, *A.MEASURES, "file_name", "line_number", "received_at")
+
+
+def team_versions(spark: SparkSession, folder: str, without: DataFrame | None = None) -> DataFrame:
+    """All versions of every team-year: the main file's, then those of each delivered line (see :func:`line_scores`)."""
+    return line_scores(main_lines(spark, folder).unionByName(sent_lines(spark, folder, without)))
 
 
 def latest_scores(versions: DataFrame) -> DataFrame:
     """The last version of every team-year: ``key, num_athletes, academic_score, updated_by``."""
-    last = latest_versions(versions, A.TEAM_YEAR_KEY, VERSION_ORDER)
-    return last.select(*A.TEAM_YEAR_KEY, "num_athletes", "academic_score", F.col("file_name").alias("updated_by"))
+    last = latest_versions(versions, A.TEAM_YEAR_KEY, DELIVERY_ORDER)
+    return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
 
 
-# Versions of one team-year are windowed in runs of one delivered file and at most
-# this many of its lines, so a team-year resent very often is spread over many tasks.
+def latest_line_scores(lines: DataFrame) -> DataFrame:
+    """What :func:`latest_scores` gives for the versions in ``lines``.
+
+    A line holds all years of its team, so each team's last line is chosen before
+    the years become rows: one line per team is shuffled and not one row per year.
+    """
+    last = line_scores(last_per_key(lines, A.TEAM_KEY, DELIVERY_ORDER))
+    return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
+
+
+# Versions of one team are windowed in runs of one delivered file and at most
+# this many of its lines, so a team resent very often is spread over many tasks.
 HISTORY_CHUNK_LINES = 65_536
 
 
 def team_year_score_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One version row per change of a team-year's (athletes, score) across the deliveries."""
-    versions = team_versions(spark, folder)
-    main_winner = latest_versions(versions.where(F.col("_src") == 0), A.TEAM_YEAR_KEY, VERSION_ORDER)
-    walk = main_winner.unionByName(versions.where(F.col("_src") == 1))
-    runs = [F.col("_src"), F.col("received_at"), F.col("file_name"), F.floor(F.col("line_number") / HISTORY_CHUNK_LINES)]
+    """One version row per change of a team-year's (athletes, score) across the deliveries.
+
+    Most lines repeat the team's line before, so these are left out before the
+    years become rows.
+    """
+    runs = [F.col("received_at"), F.col("file_name"), F.floor(F.col("line_number") / HISTORY_CHUNK_LINES)]
+    lines = main_lines(spark, folder).unionByName(sent_lines(spark, folder))
+    changed = change_history(lines, A.TEAM_KEY, DELIVERY_ORDER, VALUES, "received_at", chunk=runs).select(*lines.columns)
     hist = change_history(
-        walk, A.TEAM_YEAR_KEY, ["_src", "received_at", "file_name", "line_number"], ["num_athletes", "academic_score"], "received_at",
-        chunk=runs,
+        line_scores(materialize(changed)), A.TEAM_YEAR_KEY, DELIVERY_ORDER, list(A.MEASURES), "received_at", chunk=runs
     )
     return hist.select(
         *A.TEAM_YEAR_KEY, "num_athletes", "academic_score",

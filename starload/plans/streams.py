@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.incremental import first_per_key, last_per_key
 from starload.operators.versions import is_stored, merge_into, read_merged
 from starload.plans import athletics as A
-from starload.plans.deliveries import DELIVERY_ORDER, LINE_KEY, late_files, latest_scores, team_versions
+from starload.plans.deliveries import DELIVERY_ORDER, late_files, latest_line_scores, line_scores, main_lines, team_lines
 from starload.streaming.landing import stream_file_counts, stream_merge_latest, stream_unseen_rows
 
 LONG_COLUMNS = ["school_name", "gender", "sport", "year", "num_athletes", "academic_score", "file_name", "line_number"]
@@ -21,11 +22,6 @@ CURRENT_COLUMNS = [*A.TEAM_YEAR_KEY, "num_athletes", "academic_score", "updated_
 CURRENT_BUCKETS = 16
 
 
-def delivered_long(batch: DataFrame) -> DataFrame:
-    """Long rows of a batch of delivered lines, with file, line and arrival."""
-    return A.long_rows(batch, ("file_name", "line_number", "received_at")).select(*LONG_COLUMNS, "received_at")
-
-
 def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each landed file's unseen team-year rows to a target started from ``team_long``; returns the appended rows.
 
@@ -42,7 +38,7 @@ def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, s
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{state}/target'")
     stream_unseen_rows(
         spark, landing, A.SCORE_DELIVERIES_SCHEMA,
-        lambda b: delivered_long(b.dropDuplicates(LINE_KEY)),
+        lambda b: line_scores(first_per_key(team_lines(b), A.TEAM_KEY, DELIVERY_ORDER)),
         name, A.TEAM_YEAR_KEY, DELIVERY_ORDER, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
     )
     spark.catalog.refreshTable(name)
@@ -58,11 +54,11 @@ def latest_team_year_scores(spark: SparkSession, landing: str, folder: str, stat
     """
     path = f"{state}/current"
     if not is_stored(spark, path):
-        main = team_versions(spark, folder).where(F.col("_src") == 0)
-        merge_into(spark, path, latest_scores(main), A.TEAM_YEAR_KEY, CURRENT_BUCKETS)
+        merge_into(spark, path, latest_line_scores(main_lines(spark, folder)), A.TEAM_YEAR_KEY, CURRENT_BUCKETS)
 
     def versions(batch: DataFrame) -> DataFrame:
-        return delivered_long(batch).withColumn("updated_by", F.col("file_name"))
+        last = last_per_key(team_lines(batch), A.TEAM_KEY, DELIVERY_ORDER)
+        return line_scores(last).withColumn("updated_by", F.col("file_name"))
 
     stream_merge_latest(
         spark, landing, A.SCORE_DELIVERIES_SCHEMA, versions, path, A.TEAM_YEAR_KEY, DELIVERY_ORDER,

@@ -216,3 +216,24 @@ def test_flag_sensitivity_equals_the_comparison_with_changed_flags(spark):
             assert out[sport][f"difference_{case}"] == pytest.approx(wanted["mean_difference"])
     alone = clean_star.flag_sensitivity(rows.where("sport = 'rugby'")).first()
     assert (alone["difference_if_contact"], alone["matches_if_contact"], alone["matches_if_not"]) == (None, 0, 0)
+
+
+@pytest.fixture
+def resent(spark, tmp_path):
+    """Tables with a team that is delivered ten times, with one change; all rows are made up for the test."""
+    def lines(rows, schema):
+        return spark.createDataFrame([(1, "A", "x", "Men's Golf", "I", *[v for y in A.YEARS for v in (5, score if y == 2004 else 900)], *sent) for score, *sent in rows], schema)
+
+    main = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in A.TEAM_SCORES_SCHEMA)
+    lines([(900,)], main).write.parquet(f"{tmp_path}/team_scores.parquet")
+    sent = lines([(950 if k > 4 else 900, f"f{k}", 1, f"2020-01-1{k}") for k in range(10)], main + ", file_name string, line_number int, day string")
+    sent.withColumn("received_at", F.to_timestamp("day")).drop("day").write.parquet(f"{tmp_path}/score_deliveries.parquet")
+    return str(tmp_path)
+
+
+def test_history_leaves_out_repeated_lines_before_years_become_rows(spark, resent, monkeypatch):
+    seen, real = [], deliveries.line_scores
+    monkeypatch.setattr(deliveries, "line_scores", lambda lines: seen.append(lines.count()) or real(lines))
+    rows = deliveries.team_year_score_history(spark, resent).where("year = 2004").orderBy("is_current").collect()
+    assert [(r["academic_score"], r["source_file"], r["is_current"]) for r in rows] == [(900, None, False), (950, "f5", True)]
+    assert seen == [2]
