@@ -188,17 +188,31 @@ def team_year_score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ignored_score_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered team-year values for known keys that no main-file row carries: what append-only loading ignores."""
-    main = A.team_long(spark, folder)
-    sent = A.delivery_long(spark, folder)
-    known = sent.join(
-        main.select(*[F.col(k).alias(f"_k_{k}") for k in A.TEAM_YEAR_KEY]).distinct(),
-        [sent[k].eqNullSafe(F.col(f"_k_{k}")) for k in A.TEAM_YEAR_KEY],
-        "left_semi",
-    )
-    pairs = main.select(*A.TEAM_YEAR_KEY, "num_athletes", "academic_score")
-    changed = new_records(pairs, known, [*A.TEAM_YEAR_KEY, "num_athletes", "academic_score"])
-    return changed.select("file_name", "line_number", *A.TEAM_YEAR_KEY, "num_athletes", "academic_score")
+    """Delivered team-year values for known keys that no main-file row carries: what append-only loading ignores.
+
+    A line holds all years of its team, so lines meet the main file as whole lines.
+    Where the main file has one line of a team, the years are compared side by side;
+    only teams with several different lines there are compared year by year.
+    """
+    main = A.parse_labels(A.read_source(spark, folder, "team_scores"))
+    first, last = F.struct(*VALUES), F.struct(*[F.col(c).alias(f"_{c}") for c in VALUES])
+    known = main.groupBy(*[F.col(k).alias(f"_k_{k}") for k in A.TEAM_KEY]).agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+    known = known.select(*[f"_k_{k}" for k in A.TEAM_KEY], "_last.*", (~F.col("_first").eqNullSafe(F.col("_last"))).alias("_several"))
+    sent = sent_lines(spark, folder)
+    met = sent.join(broadcast_if_small(known), [sent[k].eqNullSafe(F.col(f"_k_{k}")) for k in A.TEAM_KEY])
+
+    both = A.MEASURES | {f"_{name}": f"_{template}" for name, template in A.MEASURES.items()}
+    years = unpivot_periods(met, [*A.TEAM_KEY, "file_name", "line_number", "_several"], A.YEARS, both)
+    same = F.lit(True)
+    for name in A.MEASURES:
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    changed = years.where(~same)
+    several = known.where("_several").select(*[F.col(f"_k_{k}").alias(k) for k in A.TEAM_KEY])
+    rest = main.join(several.alias("s"), [main[k].eqNullSafe(F.col(f"s.{k}")) for k in A.TEAM_KEY], "left_semi")
+    pairs = unpivot_periods(rest, A.TEAM_KEY, A.YEARS, A.MEASURES).distinct()
+    unknown = new_records(pairs.hint("merge"), changed.where("_several"), [*A.TEAM_YEAR_KEY, *A.MEASURES])
+    out = changed.where("not _several").unionByName(unknown)
+    return out.select("file_name", "line_number", *A.TEAM_YEAR_KEY, *A.MEASURES)
 
 
 def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,3 +237,15 @@ def test_history_leaves_out_repeated_lines_before_years_become_rows(spark, resen
     rows = deliveries.team_year_score_history(spark, resent).where("year = 2004").orderBy("is_current").collect()
     assert [(r["academic_score"], r["source_file"], r["is_current"]) for r in rows] == [(900, None, False), (950, "f5", True)]
     assert seen == [2]
+
+
+def test_ignored_corrections_broadcast_no_rows_per_year(spark, resent):
+    found = deliveries.ignored_score_corrections(spark, resent)
+    assert {(r["file_name"], r["year"], r["academic_score"]) for r in found.collect()} == {(f"f{k}", 2004, 950) for k in range(5, 10)}
+    plan = deliveries.ignored_score_corrections(spark, resent)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for k, line in enumerate(plan):
+        if "BroadcastHashJoin" in line and "BuildRight" in line:
+            side = max(j for j in range(k + 1, len(plan)) if depth[j] == depth[k] + 3 and min(depth[k + 1 : j + 1]) > depth[k])
+            inside = [plan[j] for j in range(side, len(plan)) if min(depth[side : j + 1]) >= depth[side]]
+            assert not any("Generate" in below for below in inside)
