@@ -31,6 +31,9 @@ from starload.operators.incremental import append_new, last_per_key
 from starload.operators.versions import merge_into
 from starload.session import materialize
 
+# Size of the files that one micro-batch takes unless the caller limits their number.
+BATCH_BYTES = 1 << 30
+
 
 def run_file_stream(
     spark: SparkSession,
@@ -43,12 +46,15 @@ def run_file_stream(
 ) -> None:
     """Process every file now in ``landing`` that the checkpoint has not seen, then stop.
 
-    ``files_per_batch`` caps the files per micro-batch (all available files in one
-    batch when unset).  The call returns when the available files are processed.
+    ``files_per_batch`` caps the files per micro-batch.  When it is unset, a batch
+    takes files up to ``BATCH_BYTES``: delivered files are small and many, and each
+    batch has a fixed cost.  The call returns when the available files are processed.
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     stream = reader.load(landing)
     query = (
         stream.writeStream.foreachBatch(handle)
