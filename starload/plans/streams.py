@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.incremental import first_per_key, last_per_key
+from starload.operators.incremental import first_per_key
+from starload.operators.reshape import unpivot_periods
 from starload.operators.versions import is_stored, merge_into, read_merged
 from starload.plans import athletics as A
-from starload.plans.deliveries import DELIVERY_ORDER, late_files, latest_line_scores, line_scores, main_lines, team_lines
+from starload.plans.deliveries import DELIVERY_ORDER, VALUES, late_files, line_scores, main_lines, team_lines
+from starload.session import gather_keys
 from starload.streaming.landing import stream_file_counts, stream_merge_latest, stream_unseen_rows
 
 LONG_COLUMNS = ["school_name", "gender", "sport", "year", "num_athletes", "academic_score", "file_name", "line_number"]
@@ -38,8 +40,8 @@ def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, s
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{state}/target'")
     stream_unseen_rows(
         spark, landing, A.SCORE_DELIVERIES_SCHEMA,
-        lambda b: line_scores(first_per_key(team_lines(b), A.TEAM_KEY, DELIVERY_ORDER)),
-        name, A.TEAM_YEAR_KEY, DELIVERY_ORDER, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
+        lambda b: line_scores(first_per_key(gather_keys(team_lines(b), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)),
+        name, A.TEAM_YEAR_KEY, None, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
     )
     spark.catalog.refreshTable(name)
     return spark.table(name).where(F.col("file_name").isNotNull()).select(*LONG_COLUMNS)
@@ -49,22 +51,21 @@ def latest_team_year_scores(spark: SparkSession, landing: str, folder: str, stat
     """Keep the current score table up to date from the landing stream; returns the current table.
 
     The table starts from the main file's winning versions (first run only) and
-    each batch's last version per key, by arrival, file and line, replaces the
-    stored one.
+    each batch's last line per team, by arrival, file and line, replaces the
+    stored one.  A line holds all years of its team, so the table stores one row
+    per team, in ``{state}/teams``, and the years become rows when it is read.
     """
-    path = f"{state}/current"
+    path = f"{state}/teams"
+    columns = [*A.TEAM_KEY, *VALUES, "file_name"]
     if not is_stored(spark, path):
-        merge_into(spark, path, latest_line_scores(main_lines(spark, folder)), A.TEAM_YEAR_KEY, CURRENT_BUCKETS)
-
-    def versions(batch: DataFrame) -> DataFrame:
-        last = last_per_key(team_lines(batch), A.TEAM_KEY, DELIVERY_ORDER)
-        return line_scores(last).withColumn("updated_by", F.col("file_name"))
+        merge_into(spark, path, main_lines(spark, folder).select(*columns), A.TEAM_KEY, CURRENT_BUCKETS)
 
     stream_merge_latest(
-        spark, landing, A.SCORE_DELIVERIES_SCHEMA, versions, path, A.TEAM_YEAR_KEY, DELIVERY_ORDER,
-        CURRENT_COLUMNS, CURRENT_BUCKETS, f"{state}/checkpoint", files_per_batch,
+        spark, landing, A.SCORE_DELIVERIES_SCHEMA, lambda batch: gather_keys(team_lines(batch), A.TEAM_KEY), path,
+        A.TEAM_KEY, DELIVERY_ORDER, columns, CURRENT_BUCKETS, f"{state}/teams_checkpoint", files_per_batch,
     )
-    return read_merged(spark, path).select(*CURRENT_COLUMNS)
+    current = read_merged(spark, path).withColumnRenamed("file_name", "updated_by")
+    return unpivot_periods(current, [*A.TEAM_KEY, "updated_by"], A.YEARS, A.MEASURES).select(*CURRENT_COLUMNS)
 
 
 def delivery_arrivals(spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None) -> DataFrame:
