@@ -74,7 +74,7 @@ def stream_unseen_rows(
     transform: Callable[[DataFrame], DataFrame],
     table: str,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str] | None,
     checkpoint: str,
     files_per_batch: int | None = None,
     columns: Sequence[str] | None = None,
@@ -82,7 +82,8 @@ def stream_unseen_rows(
     """Append to ``table`` the transformed rows of each landed file whose key it has not seen.
 
     Within a batch the first row per key by ``order`` is the candidate, so batches
-    of any size give the rows that loading the files one by one would give.
+    of any size give the rows that loading the files one by one would give.  Without
+    ``order`` the transform must leave one row per key, chosen in that way.
     ``columns`` are the stored columns (defaults to all transformed columns).
     """
 
