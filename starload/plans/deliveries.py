@@ -16,7 +16,7 @@ from starload.operators.incremental import first_per_key, last_per_key, new_reco
 from starload.operators.reshape import union_all, unpivot_periods
 from starload.operators.versions import change_history, latest_versions
 from starload.plans import athletics as A
-from starload.session import broadcast_if_small, fresh_dir, materialize
+from starload.session import broadcast_if_small, fresh_dir, gather_keys, materialize, stored
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_number"]
 LINE_KEY = ["file_name", "line_number"]
@@ -159,12 +159,22 @@ def latest_line_scores(lines: DataFrame) -> DataFrame:
     A line holds all years of its team, so each team's last line is chosen before
     the years become rows: one line per team is shuffled and not one row per year.
     """
-    last = line_scores(last_per_key(lines, A.TEAM_KEY, DELIVERY_ORDER))
+    last = line_scores(last_lines(lines))
     return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
 
 
 # Versions of one team are windowed in runs of one delivered file and at most
 # this many of its lines, so a team resent very often is spread over many tasks.
+def last_lines(lines: DataFrame) -> DataFrame:
+    """Each team's last line."""
+    return last_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)
+
+
+def first_sent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's first delivered line, computed once."""
+    return stored(first_per_key(gather_keys(sent_lines(spark, folder), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
+
+
 HISTORY_CHUNK_LINES = 65_536
 
 
