@@ -30,9 +30,14 @@ def stack_score_files(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([main, sent]).select(*cols)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each file line once.  Few lines are repeated, so they are moved together before any is left out."""
+    return lines.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+
+
 def dedupe_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered file line once, written as a table and read back."""
-    lines = A.read_source(spark, folder, "score_deliveries").dropDuplicates(LINE_KEY)
+    lines = distinct_lines(A.read_source(spark, folder, "score_deliveries"))
     out = fresh_dir(spark, "delivery_lines")
     lines.write.parquet(out)
     return spark.read.parquet(out)
