@@ -51,16 +51,23 @@ def new_team_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_file_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered file: date, arrival, lines, distinct and repeated lines, distinct teams, null scores."""
+    """Per delivered file: date, arrival, lines, distinct and repeated lines, distinct teams, null scores.
+
+    Lines and teams are counted apart: counting both kinds at once would keep
+    several copies of every row in a task's memory.
+    """
     d = A.read_source(spark, folder, "score_deliveries")
     nulls = sum(F.col(f"score_{y}").isNull().cast("int") for y in A.YEARS)
-    out = d.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("line_number").cast("bigint").alias("distinct_lines"),
-        F.count_distinct(encode_key("school_name", "sport_name")).cast("bigint").alias("teams"),
-        F.sum(nulls).cast("bigint").alias("null_scores"),
+    lines = d.groupBy("file_name", "line_number").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"), F.sum(nulls).alias("null_scores")
     )
+    teams = d.select("file_name", "school_name", "sport_name").distinct()
+    counted = lines.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"), F.sum("lines").alias("lines"),
+        F.count("line_number").alias("distinct_lines"), F.sum("null_scores").alias("null_scores"),
+    ).unionByName(teams.groupBy("file_name").agg(F.count(F.lit(1)).alias("teams")), allowMissingColumns=True)
+    sums = [F.sum(c).alias(c) for c in ("lines", "distinct_lines", "teams", "null_scores")]
+    out = counted.groupBy("file_name").agg(F.min("received_at").alias("received_at"), *sums)
     return out.select(
         "file_name", A.file_date(F.col("file_name")).alias("file_date"), "received_at", "lines", "distinct_lines",
         (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"), "teams", "null_scores",
@@ -158,6 +165,16 @@ def latest_scores(versions: DataFrame) -> DataFrame:
     return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
 
 
+def last_lines(lines: DataFrame) -> DataFrame:
+    """Each team's last line."""
+    return last_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)
+
+
+def first_sent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's first delivered line, computed once."""
+    return stored(first_per_key(gather_keys(sent_lines(spark, folder), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
+
+
 def latest_line_scores(lines: DataFrame) -> DataFrame:
     """What :func:`latest_scores` gives for the versions in ``lines``.
 
@@ -170,16 +187,6 @@ def latest_line_scores(lines: DataFrame) -> DataFrame:
 
 # Versions of one team are windowed in runs of one delivered file and at most
 # this many of its lines, so a team resent very often is spread over many tasks.
-def last_lines(lines: DataFrame) -> DataFrame:
-    """Each team's last line."""
-    return last_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)
-
-
-def first_sent_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's first delivered line, computed once."""
-    return stored(first_per_key(gather_keys(sent_lines(spark, folder), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
-
-
 HISTORY_CHUNK_LINES = 65_536
 
 
