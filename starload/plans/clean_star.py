@@ -20,7 +20,7 @@ from starload.operators.net_means import net_means
 from starload.operators.reshape import unpivot_periods
 from starload.plans import athletics as A
 from starload.plans.deliveries import DELIVERY_ORDER
-from starload.session import broadcast_if_small, fresh_dir, materialize
+from starload.session import broadcast_if_small, fresh_dir, gather_keys, materialize
 from starload.sources.load_store import LoadStore
 
 NAME_LENGTH = 100
@@ -117,7 +117,7 @@ def clean_scores(lines: DataFrame, directory: DataFrame, lookup: DataFrame, late
     measures = [f"{kind}_{y}" for y in A.YEARS for kind in ("score", "athletes")]
     loading = _valid_measures(matched.where("sport is not null and listed_id is not null"))
     if latest_by:
-        teams = last_per_key(loading.select(*about, *latest_by, *measures), about, latest_by)
+        teams = last_per_key(gather_keys(loading.select(*about, *latest_by, *measures), TEAM), about, latest_by)
     else:
         best = [F.max(F.struct(f"score_{y}", f"athletes_{y}")).alias(f"best_{y}") for y in A.YEARS]
         teams = loading.groupBy(*about).agg(*best).select(*about, *(f"best_{y}.{kind}_{y}" for y in A.YEARS for kind in ("score", "athletes")))
