@@ -8,6 +8,8 @@ they count once wherever versions are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starload.operators.incremental import first_per_key, last_per_key, new_reco
 from starload.operators.reshape import union_all, unpivot_periods
 from starload.operators.versions import change_history, latest_versions
 from starload.plans import athletics as A
-from starload.session import broadcast_if_small, fresh_dir, gather_keys, materialize, stored
+from starload.session import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, broadcast_if_small, broadcast_size, fresh_dir, gather_keys, materialize, stored
 
 DELIVERY_ORDER = ["received_at", "file_name", "line_number"]
 LINE_KEY = ["file_name", "line_number"]
@@ -165,6 +167,32 @@ def latest_scores(versions: DataFrame) -> DataFrame:
     return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
 
 
+# Chosen line numbers are listed per file and run of this many lines, as two-byte offsets in the run.
+LINE_RUN = 1024
+
+
+def candidate_lines(lines: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
+    """The delivered lines that ``choose`` (first or last per key) can take for a team; few others are left.
+
+    Whole lines are wide, and most are not taken.  So the choice is first made over
+    the team's MD5, file, line number and arrival only.  The numbers of the chosen
+    lines, listed per file, are broadcast to where the lines are read, so the other
+    lines are never moved.  All lines are returned when the lists are too large for that.
+    """
+    number = F.coalesce("line_number", F.lit(-1))
+    file, run = F.coalesce("file_name", F.lit("")), F.floor(number / LINE_RUN)
+    offset = F.pmod(number, F.lit(LINE_RUN)).cast("smallint")
+    short = gather_keys(lines.select(F.unhex(F.md5(encode_key(*A.TEAM_KEY))).alias("_team"), *DELIVERY_ORDER), ["_team"])
+    chosen = choose(short, ["_team"], DELIVERY_ORDER).groupBy(file.alias("_file"), run.alias("_run")).agg(F.collect_set(offset).alias("_offsets"))
+    chosen = materialize(chosen)
+    rows, size = broadcast_size(chosen.drop("_offsets"))
+    size += 3 * (chosen.agg(F.sum(F.size("_offsets"))).first()[0] or 0)
+    if rows > BROADCAST_ROW_LIMIT or size > BROADCAST_BYTE_LIMIT:
+        return lines
+    listed = (file == F.col("_file")) & (run == F.col("_run")) & F.array_contains("_offsets", offset)
+    return lines.join(F.broadcast(chosen), listed, "left_semi")
+
+
 def last_lines(lines: DataFrame) -> DataFrame:
     """Each team's last line."""
     return last_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)
@@ -172,7 +200,8 @@ def last_lines(lines: DataFrame) -> DataFrame:
 
 def first_sent_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's first delivered line, computed once."""
-    return stored(first_per_key(gather_keys(sent_lines(spark, folder), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
+    lines = candidate_lines(sent_lines(spark, folder), first_per_key)
+    return stored(first_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
 
 
 def latest_line_scores(lines: DataFrame) -> DataFrame:

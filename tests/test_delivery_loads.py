@@ -39,6 +39,27 @@ def test_lines_are_moved_before_any_is_left_out(spark, folder):
     assert deliveries.dedupe_delivery_lines(spark, folder).count() == 6
 
 
+def test_few_lines_are_left_to_choose_from(spark, folder, monkeypatch):
+    sent = deliveries.sent_lines(spark, folder)
+    assert deliveries.candidate_lines(sent, incremental.first_per_key).count() == 2
+    assert deliveries.candidate_lines(sent, incremental.last_per_key).count() == 3  # the last line comes twice
+    monkeypatch.setattr(deliveries, "BROADCAST_ROW_LIMIT", 0)
+    assert deliveries.candidate_lines(sent, incremental.last_per_key).count() == 7
+
+
+def test_odd_lines_stay_candidates(spark):
+    """Null, negative and repeated line numbers, made up for the test."""
+    rows = [(team, day, file, line) for team in ("A", "B", None) for day in (None, 1, 2) for file in ("x", "y")
+            for line in (None, -1, -2000, 1023, 1024)]
+    lines = spark.createDataFrame([(t, "M", "Golf", d, f, n, k) for k, (t, d, f, n) in enumerate(rows)],
+                                  "school_name string, gender string, sport string, received_at int, file_name string, line_number int, score_2004 int")
+    for choose in (incremental.first_per_key, incremental.last_per_key):
+        few = deliveries.candidate_lines(lines, choose)
+        assert few.count() < len(rows)
+        want = {tuple(r) for r in choose(lines, A.TEAM_KEY, deliveries.DELIVERY_ORDER).collect()}
+        assert {tuple(r) for r in choose(few, A.TEAM_KEY, deliveries.DELIVERY_ORDER).collect()} == want and len(want) == 3
+
+
 def test_appended_rows_come_from_the_first_line_of_new_teams(spark, folder, monkeypatch):
     seen, real = [], loads.line_scores
     monkeypatch.setattr(loads, "line_scores", lambda lines: seen.append(lines.count()) or real(lines))
