@@ -116,6 +116,13 @@ def test_outliers_against_brute_force(spark):
     got = {r["id"]: r["robust_z"] for r in robust_outliers(df, "v", "p", threshold=4.0).collect()}
     res = sorted(abs(v) for _, v in values if v is not None)
     scale = 1.4826 * res[(len(res) - 1) // 2]
+def test_scores_are_filled_before_the_star_reads_them(spark, data_dir, monkeypatch):
+    plans, real = [], A.build_star
+    monkeypatch.setattr(A, "build_star", lambda inputs, **kw: plans.append(inputs.long._jdf.queryExecution().executedPlan().toString()) or real(inputs, **kw))
+    loads.imputed_contact_score_summary(spark, f"{data_dir}/sf0.001")
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
     want = {i: v / scale for i, v in values if v is not None and abs(v / scale) > 4.0}
     assert got.keys() == want.keys() == {10, 11}
     assert all(got[i] == pytest.approx(want[i]) for i in want)
