@@ -10,8 +10,9 @@ of its year, school and sport.
 
 Every level is one ``groupBy`` with partial aggregation before the shuffle; an
 effect table is joined back by broadcast when a count proves it small and by a
-shuffle join on the level's key otherwise.  Residuals are materialised between
-levels, so the lineage stays one level deep however many levels there are.
+shuffle join on the level's key otherwise.  Between levels, residuals are summed
+over the keys that later levels still need (after the years, one row per team
+remains) and stored, so the lineage stays one level deep however many levels there are.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.session import broadcast_if_small, materialize
+from starload.session import broadcast_if_small, materialize, stored
 
 
 @dataclass
@@ -53,19 +54,21 @@ def fit_additive_effects(rows: DataFrame, target: str, levels: Sequence[Sequence
     mean = observed.agg(F.avg(F.col(target).cast("double"))).first()[0]
     if mean is None:
         raise ValueError(f"no observed {target} values to fit")
-    resid = materialize(observed.select(*key_cols, (F.col(target).cast("double") - F.lit(mean)).alias("_r")))
+    resid = observed.select(*key_cols, (F.col(target).cast("double") - F.lit(mean)).alias("_r"), F.lit(1).cast("bigint").alias("_n"))
     fitted = []
     for i, level in enumerate(levels):
         cols = list(level)
         effects = materialize(
             resid.groupBy(*cols).agg(
-                (F.sum("_r") / (F.count(F.lit(1)) + F.lit(float(shrinkage)))).alias("effect"),
-                F.count(F.lit(1)).cast("bigint").alias("rows"),
+                (F.sum("_r") / (F.sum("_n") + F.lit(float(shrinkage)))).alias("effect"),
+                F.sum("_n").alias("rows"),
             )
         )
         fitted.append((cols, effects))
         if i < len(levels) - 1:
-            resid = materialize(_attach(resid, effects, cols, i).select(*key_cols, (F.col("_r") - F.col(f"_e{i}")).alias("_r")))
+            needed = list(dict.fromkeys(c for later in levels[i + 1:] for c in later))
+            left = _attach(resid, effects, cols, i)
+            resid = stored(left.groupBy(*needed).agg(F.sum(F.col("_r") - F.col("_n") * F.col(f"_e{i}")).alias("_r"), F.sum("_n").alias("_n")), "residuals")
     return AdditiveEffects(float(mean), fitted)
 
 

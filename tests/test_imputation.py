@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators import imputation
 from starload.operators.imputation import fit_additive_effects, predict_additive
 from starload.plans import athletics as A
 from starload.plans import loads
@@ -62,6 +63,14 @@ def test_fit_matches_pandas_with_odd_rows(spark):
     assert list(unseen["prediction_rows"]) == [4, 0, 0]
 
 
+def test_residuals_are_stored_per_remaining_key(spark, monkeypatch):
+    kept, real = [], imputation.stored
+    monkeypatch.setattr(imputation, "stored", lambda df, name: kept.append(df.count()) or real(df, name))
+    rows = [(year, school, "Golf", 900.0 + year) for year in range(10) for school in "AB"]
+    fit_additive_effects(spark.createDataFrame(rows, "year int, school string, sport string, y double"), "y", LEVELS)
+    assert kept == [2, 2]
+
+
 def test_model_beats_the_mean_on_held_out_scores(spark, data_dir):
     current = loads.current_scores(spark, f"{data_dir}/sf0.01")
     plausible = current.where(F.col("academic_score").between(*A.SCORE_RANGE))
