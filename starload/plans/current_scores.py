@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from starload.operators.incremental import last_per_key
 from starload.operators.versions import merge_into
 from starload.plans import athletics as A
-from starload.plans.deliveries import latest_line_scores, main_lines, sent_lines
+from starload.plans.deliveries import candidate_lines, latest_line_scores, main_lines, sent_lines
 from starload.session import fresh_dir
 
 CURRENT_BUCKETS = 16
@@ -15,6 +16,6 @@ CURRENT_BUCKETS = 16
 def store_current_scores(spark: SparkSession, folder: str) -> str:
     """Merge the main file, then all deliveries, into a new stored current-score table; returns its folder."""
     path = fresh_dir(spark, "current_scores")
-    for lines in (main_lines(spark, folder), sent_lines(spark, folder)):
+    for lines in (main_lines(spark, folder), candidate_lines(sent_lines(spark, folder), last_per_key)):
         merge_into(spark, path, latest_line_scores(lines), A.TEAM_YEAR_KEY, CURRENT_BUCKETS)
     return path

@@ -73,6 +73,13 @@ def test_current_scores_choose_lines_once(spark, folder):
     assert "Exchange" not in plan and "score_deliveries" not in plan
 
 
+def test_current_scores_move_few_lines(spark, folder, monkeypatch):
+    moved, real = [], loads.last_lines
+    monkeypatch.setattr(loads, "last_lines", lambda lines: moved.append(lines.count()) or real(lines))
+    assert {r["slope"] for r in loads.team_score_trend(spark, folder).collect()} == {0.0}
+    assert moved == [4]  # one of the main file, and the last delivered lines, of which one comes twice
+
+
 def test_file_profile_counts_lines_and_teams_apart(spark, folder):
     profile = deliveries.delivery_file_profile(spark, folder)
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
