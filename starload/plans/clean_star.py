star_append_load: skip lines of teams that the star already has

Symptom: Loading a delivered score file into a filled star moved every whole line between tasks, twice, though most of them could add nothing.
Evidence: On 81 MB of input (the large input) 1248 MB were shuffled; 1050 MB of that were whole lines moved to find each team's last one, in the second and third load.
Fix: A team that has all its years in the star gets no new rows, so its lines are dropped as soon as they are read. Only ids, genders and sports are compared for that. The list of new teams is joined without a hint; Spark broadcasts it only below its own limit and shuffles otherwise. Location members still come from all lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2811 -> 2245 s, shuffle 10.38 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.70 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 13639 -> 8342 s, shuffle 66.23 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 10.43 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2837 -> 2023 s, shuffle 10.85 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.79 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 286 MB.

@@ -20,11 +20,12 @@ from starload.operators.net_means import net_means
 from starload.operators.reshape import unpivot_periods
 from starload.plans import athletics as A
 from starload.plans.deliveries import DELIVERY_ORDER
-from starload.session import broadcast_if_small, fresh_dir, gather_keys, materialize
+from starload.session import broadcast_if_small, fresh_dir, gather_keys, materialize, stored
 from starload.sources.load_store import LoadStore
 
 NAME_LENGTH = 100
 TEAM = ["school_id", "gender", "sport"]
+LOCATION = ["school_conference", "school_type"]
 
 STORED = {
     "date_dim": "date_key bigint, year int",
@@ -42,10 +43,14 @@ TEXT_LIMITS = {"school_name": NAME_LENGTH, "school_conference": 100, "sport": 10
 
 
 class CleanScores(NamedTuple):
-    """Rows that load, one per team and year, and lines that stay out, with ``reasons``."""
+    """Rows that load, one per team and year, and lines that stay out, with ``reasons``.
+
+    Where ``rows`` lacks teams that are stored already, ``locations`` has the conference and type of all schools with loading lines.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    locations: DataFrame | None = None
 
 
 def normal(text: Column) -> Column:
@@ -99,12 +104,21 @@ def _valid_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.when(valid, F.col(name)) for name, valid in measures.items()})
 
 
-def clean_scores(lines: DataFrame, directory: DataFrame, lookup: DataFrame, latest_by: list[str] | None = None) -> CleanScores:
+def _team_keys() -> dict[str, Column]:
+    """Keys of a team's school and sport; a school's key depends on its id only."""
+    return {"school_key": surrogate_key("school_dim", "school_id"), "sport_key": surrogate_key("sport_dim", "gender", "sport")}
+
+
+def clean_scores(lines: DataFrame, directory: DataFrame, lookup: DataFrame, latest_by: list[str] | None = None, known: DataFrame | None = None) -> CleanScores:
     """Clean the lines of a wide score file.
 
     Of repeated team-years the one with the larger score stays, then the one with
     more athletes; with ``latest_by`` the last line by those columns stays instead,
     nulls included.  A team's years are settled before they become rows.
+
+    Teams in ``known`` (``school_key, sport_key``) get no rows.  Their lines, usually
+    most of a repeated file, are left out before whole lines are moved.  The join with
+    the new teams has no hint, so Spark broadcasts them only below its own limit.
     """
     labels = broadcast_if_small(materialize(known_labels(lines, materialize(contact_sports(lookup)))))
     schools = broadcast_if_small(materialize(listed_schools(lines, directory)))
@@ -115,13 +129,20 @@ def clean_scores(lines: DataFrame, directory: DataFrame, lookup: DataFrame, late
 
     about = [*TEAM, "listed_name", "school_conference", "school_type", "contact_sport"]
     measures = [f"{kind}_{y}" for y in A.YEARS for kind in ("score", "athletes")]
-    loading = _valid_measures(matched.where("sport is not null and listed_id is not null"))
+    loading = matched.where("sport is not null and listed_id is not null")
+    locations = None
+    if known is not None:
+        listed = materialize(loading.select(*TEAM).distinct())
+        locations = schools.join(listed.select("school_id").distinct(), "school_id", "left_semi").select(*LOCATION).distinct()
+        new = stored(new_records(known, listed.withColumns(_team_keys()), ["school_key", "sport_key"]).select(*(F.col(c).alias(f"new_{c}") for c in TEAM)), "new_teams")
+        loading = loading.join(new, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in TEAM], "left_semi")
+    loading = _valid_measures(loading)
     if latest_by:
         teams = last_per_key(gather_keys(loading.select(*about, *latest_by, *measures), TEAM), about, latest_by)
     else:
         best = [F.max(F.struct(f"score_{y}", f"athletes_{y}")).alias(f"best_{y}") for y in A.YEARS]
         teams = loading.groupBy(*about).agg(*best).select(*about, *(f"best_{y}.{kind}_{y}" for y in A.YEARS for kind in ("score", "athletes")))
-    return CleanScores(unpivot_periods(teams, about, A.YEARS, A.MEASURES).withColumnRenamed("listed_name", "school_name"), quarantine)
+    return CleanScores(unpivot_periods(teams, about, A.YEARS, A.MEASURES).withColumnRenamed("listed_name", "school_name"), quarantine, locations)
 
 
 def cleaned(spark: SparkSession, folder: str) -> CleanScores:
@@ -133,10 +154,8 @@ def cleaned(spark: SparkSession, folder: str) -> CleanScores:
 # ------------------------------------------------------------------ loading
 
 def star_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions and the fact table of clean rows; a school's key depends on its id only."""
-    keyed = rows.withColumns({
-        "date_key": surrogate_key("date_dim", "year"), "location_key": surrogate_key("location_dim", "school_conference", "school_type"),
-        "school_key": surrogate_key("school_dim", "school_id"), "sport_key": surrogate_key("sport_dim", "gender", "sport")})
+    """The dimensions and the fact table of clean rows."""
+    keyed = rows.withColumns({"date_key": surrogate_key("date_dim", "year"), "location_key": surrogate_key("location_dim", *LOCATION)} | _team_keys())
     return {name: keyed.select(*(field.split()[0] for field in STORED[name].split(", "))) for name in (*DIMENSIONS, FACT)}
 
 
@@ -161,6 +180,9 @@ def append_clean(store: LoadStore, scores: CleanScores) -> int:
     dimensions are written before the fact table.  Returns the load's number.
     """
     built, stored = star_tables(materialize(scores.rows)), {name: store.read(name) for name in (*DIMENSIONS, FACT)}
+    if scores.locations is not None:
+        others = scores.locations.withColumn("location_key", surrogate_key("location_dim", *LOCATION))
+        built["location_dim"] = built["location_dim"].unionByName(others)
     new = {}
     for name, table in built.items():
         key = FACT_KEY if name == FACT else [table.columns[0]]
@@ -170,6 +192,13 @@ def append_clean(store: LoadStore, scores: CleanScores) -> int:
     return store.append(new | {"quarantine": scores.quarantine})
 
 
+def complete_teams(store: LoadStore) -> DataFrame:
+    """``school_key, sport_key`` of the teams that the stored star has in every year: no line of theirs can add a row."""
+    years = store.read("date_dim").where(F.col("year").isin(A.YEARS)).select("date_key")
+    teams = store.read(FACT).join(F.broadcast(years), "date_key").groupBy("school_key", "sport_key").agg(F.count(F.lit(1)).alias("years"))
+    return teams.where(F.col("years") == len(A.YEARS)).drop("years")
+
+
 def stored_rows(store: LoadStore) -> DataFrame:
     """The stored fact rows with their natural attributes and the ``load_number`` that added them."""
     rows = store.read(FACT)
@@ -192,9 +221,11 @@ def star_append_load(spark: SparkSession, folder: str, loads: tuple[str, ...] =
     """
     store = LoadStore(spark, fresh_dir(spark, "star"), STORED)
     directory = materialize(A.directory_from_pages(spark, folder).select(*A.DIRECTORY_COLUMNS))
+    known = None
     for name in loads:
         latest_by = DELIVERY_ORDER if name == "score_deliveries" else None
-        append_clean(store, clean_scores(A.read_source(spark, folder, name), directory, A.contact_lookup(spark, folder), latest_by))
+        append_clean(store, clean_scores(A.read_source(spark, folder, name), directory, A.contact_lookup(spark, folder), latest_by, known))
+        known = complete_teams(store)
     return stored_rows(store).select(*TEAM, "year", "num_athletes", "academic_score", "load_number")
 
 

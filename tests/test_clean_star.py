@@ -87,6 +87,40 @@ def test_loads_add_only_what_is_missing(spark, directory, lookup, tmp_path, monk
     assert {r["school_name"] for r in rows.collect()} == {"Other"}  # the stored member stays as it is
 
 
+def test_lines_of_stored_teams_are_left_out_before_they_move(spark, directory, lookup, tmp_path, monkeypatch):
+    """Made-up deliveries: repeated lines, a team without gender, and a stored school that is now listed elsewhere."""
+    stores = [LoadStore(spark, f"{tmp_path}/{name}", clean_star.STORED) for name in ("all", "new")]
+    first = clean_star.clean_scores(wide(spark, [(1, "Other", "Golf", {2004: (5, 900)}), (1, "Other", "Mixed Golf", {})]), directory, lookup)
+    sent = wide(spark, [
+        (1, "Élan College", "Golf", {2004: (9, 999)}, 1), (1, "Élan College", "Mixed Golf", {2004: (9, 999)}, 2), (1, None, "Golf", {}, 3),
+        (1, None, "Women's Rowing", {2004: (1, 800)}, 4), (1, None, "Women's Rowing", {2005: (2, None)}, 5), (1, None, "Women's Rowing", {2005: (2, None)}, 5),
+        (2, "Unlisted", "Golf", {}, 6), (None, "Other", "Golf", {}, 7)], ", line int")
+    moved, real = [], clean_star.gather_keys
+    monkeypatch.setattr(clean_star, "gather_keys", lambda lines, keys: moved.append(lines.count()) or real(lines, keys))
+    for store, skip in zip(stores, (False, True), strict=True):
+        clean_star.append_clean(store, first)
+        for _ in range(2):
+            known = clean_star.complete_teams(store) if skip else None
+            clean_star.append_clean(store, clean_star.clean_scores(sent, directory, lookup, ["line"], known))
+    assert moved == [6, 6, 3, 0]
+    for name in clean_star.STORED:
+        whole, less = (sorted(map(str, store.read(name).collect())) for store in stores)
+        assert whole == less and whole
+    assert stores[1].read("location_dim").count() == 2
+    assert sorted(map(str, stores[0].log().collect())) == sorted(map(str, stores[1].log().collect()))
+
+
+def test_teams_that_lack_a_year_are_loaded_again(spark, directory, lookup, tmp_path, monkeypatch):
+    store, lines = LoadStore(spark, str(tmp_path), clean_star.STORED), wide(spark, [(1, "Other", "Golf", {2004: (5, 900), 2014: (6, 910)})])
+    with monkeypatch.context() as earlier:
+        earlier.setattr(A, "YEARS", A.YEARS[:-1])
+        clean_star.append_clean(store, clean_star.clean_scores(lines, directory, lookup))
+        assert clean_star.complete_teams(store).count() == 1
+    assert clean_star.complete_teams(store).isEmpty()
+    clean_star.append_clean(store, clean_star.clean_scores(lines, directory, lookup, known=clean_star.complete_teams(store)))
+    assert loaded(clean_star.stored_rows(store))[1, "M", "golf", 2014] == (6, 910)
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return f"{data_dir}/sf0.001"
