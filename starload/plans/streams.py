@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.incremental import first_per_key
+from starload.operators.incremental import first_per_key, new_records
 from starload.operators.reshape import unpivot_periods
 from starload.operators.versions import is_stored, merge_into, read_merged
 from starload.plans import athletics as A
 from starload.plans.deliveries import DELIVERY_ORDER, VALUES, late_files, line_scores, main_lines, team_lines
-from starload.session import gather_keys
+from starload.session import broadcast_if_small, gather_keys, materialize
 from starload.streaming.landing import stream_file_counts, stream_merge_latest, stream_unseen_rows
 
 LONG_COLUMNS = ["school_name", "gender", "sport", "year", "num_athletes", "academic_score", "file_name", "line_number"]
@@ -24,6 +24,20 @@ CURRENT_COLUMNS = [*A.TEAM_YEAR_KEY, "num_athletes", "academic_score", "updated_
 CURRENT_BUCKETS = 16
 
 
+def lines_of_new_teams(lines: DataFrame, target: DataFrame) -> DataFrame:
+    """The lines of a batch whose team ``target`` lacks in some year: a line holds all years of its team, so no other can add a row.
+
+    Teams are told apart by a hash.  Should a stored team share one with a new team, its
+    lines stay too, and the append, which compares whole keys, leaves their rows out.
+    A batch has a limited size, so its list of new teams stays small however much is delivered.
+    """
+    years = [F.bool_or(F.col("year") == y).alias(f"has_{y}") for y in A.YEARS]
+    complete = target.groupBy(*A.TEAM_KEY).agg(*years).where(" and ".join(f"has_{y}" for y in A.YEARS))
+    team = F.xxhash64(*A.TEAM_KEY)
+    new = new_records(complete, lines.select(*A.TEAM_KEY).distinct(), A.TEAM_KEY).select(team.alias("new_team"))
+    return lines.join(broadcast_if_small(materialize(new)), team == F.col("new_team"), "left_semi")
+
+
 def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each landed file's unseen team-year rows to a target started from ``team_long``; returns the appended rows.
 
@@ -38,10 +52,13 @@ def unseen_team_years(spark: SparkSession, landing: str, team_long: DataFrame, s
         except Exception:
             start.write.mode("append").parquet(f"{state}/target")  # a first run cut short leaves the folder without rows
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{state}/target'")
+
+    def first_scores(batch: DataFrame) -> DataFrame:
+        lines = lines_of_new_teams(team_lines(batch), batch.sparkSession.table(name))
+        return line_scores(first_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER))
+
     stream_unseen_rows(
-        spark, landing, A.SCORE_DELIVERIES_SCHEMA,
-        lambda b: line_scores(first_per_key(gather_keys(team_lines(b), A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER)),
-        name, A.TEAM_YEAR_KEY, None, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
+        spark, landing, A.SCORE_DELIVERIES_SCHEMA, first_scores, name, A.TEAM_YEAR_KEY, None, f"{state}/checkpoint", files_per_batch, columns=LONG_COLUMNS,
     )
     spark.catalog.refreshTable(name)
     return spark.table(name).where(F.col("file_name").isNotNull()).select(*LONG_COLUMNS)

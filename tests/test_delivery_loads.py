@@ -99,6 +99,23 @@ def test_stream_chooses_the_first_line_once(spark, folder, tmp_path, monkeypatch
     assert {(r["gender"], r["academic_score"]) for r in out.collect()} == {("F", 911)} and out.count() == len(A.YEARS)
 
 
+def test_stream_moves_only_lines_of_new_teams(spark, folder, tmp_path, monkeypatch):
+    moved, real = [], streams.gather_keys
+    monkeypatch.setattr(streams, "gather_keys", lambda lines, keys: moved.append(lines.count()) or real(lines, keys))
+    out = streams.unseen_team_years(spark, f"{folder}/score_deliveries.parquet", A.team_long(spark, folder), f"{tmp_path}/few_lines")
+    assert moved == [4] and out.count() == len(A.YEARS)  # three lines of the new team, of which one comes twice
+
+
+def test_new_teams_are_those_that_lack_a_year(spark):
+    """Made-up teams: stored whole, stored twice, stored without a year, without a name or gender, and unknown."""
+    stored = [(n, g, "Golf", y) for n, g in (("A", "M"), (None, "M"), ("B", None)) for y in A.YEARS] + [("C", "M", "Golf", y) for y in A.YEARS[1:] * 2]
+    target = spark.createDataFrame([*stored, *stored[:11]], "school_name string, gender string, sport string, year int")
+    lines = spark.createDataFrame([(n, g, "Golf", k) for n, g in (("A", "M"), (None, "M"), ("B", None), ("C", "M"), ("D", None), (None, None)) for k in (1, 1)],
+                                  "school_name string, gender string, sport string, line_number int")
+    assert {tuple(r)[:2] for r in streams.lines_of_new_teams(lines, target).collect()} == {("C", "M"), ("D", None), (None, None)}
+    assert streams.lines_of_new_teams(lines, target).count() == 6 and streams.lines_of_new_teams(lines.limit(0), target).isEmpty()
+
+
 def test_withdrawal_restores_values_of_whole_lines(spark, folder, monkeypatch):
     path = loads.store_current_scores(spark, folder)
     late = deliveries.late_delivery_files(spark, folder)
