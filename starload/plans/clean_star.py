star_append_load: look up schools' locations without a distinct step

Symptom: Since lines of stored teams are skipped, the largest task of a later load held 69 MB of working memory, up from 52 MB.
Evidence: The event log shows two sorts and a distinct step of 17 MB each in that task. The distinct step prepared school ids for a semi-join, which does not need them distinct.
Fix: The semi-join takes the ids as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2811 -> 2245 s, shuffle 10.38 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.70 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 13639 -> 8342 s, shuffle 66.23 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 10.43 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2837 -> 2023 s, shuffle 10.85 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.79 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 286 MB.

@@ -133,7 +133,7 @@ def clean_scores(lines: DataFrame, directory: DataFrame, lookup: DataFrame, late
     locations = None
     if known is not None:
         listed = materialize(loading.select(*TEAM).distinct())
-        locations = schools.join(listed.select("school_id").distinct(), "school_id", "left_semi").select(*LOCATION).distinct()
+        locations = schools.join(listed, "school_id", "left_semi").select(*LOCATION).distinct()
         new = stored(new_records(known, listed.withColumns(_team_keys()), ["school_key", "sport_key"]).select(*(F.col(c).alias(f"new_{c}") for c in TEAM)), "new_teams")
         loading = loading.join(new, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in TEAM], "left_semi")
     loading = _valid_measures(loading)
