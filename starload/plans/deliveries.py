@@ -204,14 +204,18 @@ def first_sent_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stored(first_per_key(gather_keys(lines, A.TEAM_KEY), A.TEAM_KEY, DELIVERY_ORDER), "first_lines")
 
 
+def updated_scores(lines: DataFrame) -> DataFrame:
+    """The scores of lines that are one per team: ``key, num_athletes, academic_score, updated_by``."""
+    return line_scores(lines).select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
+
+
 def latest_line_scores(lines: DataFrame) -> DataFrame:
     """What :func:`latest_scores` gives for the versions in ``lines``.
 
     A line holds all years of its team, so each team's last line is chosen before
     the years become rows: one line per team is shuffled and not one row per year.
     """
-    last = line_scores(last_lines(lines))
-    return last.select(*A.TEAM_YEAR_KEY, *A.MEASURES, F.col("file_name").alias("updated_by"))
+    return updated_scores(last_lines(lines))
 
 
 # Versions of one team are windowed in runs of one delivered file and at most

@@ -116,6 +116,14 @@ def test_new_teams_are_those_that_lack_a_year(spark):
     assert streams.lines_of_new_teams(lines, target).count() == 6 and streams.lines_of_new_teams(lines.limit(0), target).isEmpty()
 
 
+def test_main_lines_are_not_chosen_from_again(spark, folder, monkeypatch):
+    chosen, real = [], deliveries.last_lines
+    monkeypatch.setattr(deliveries, "last_lines", lambda lines: chosen.append(lines.count()) or real(lines))
+    path = loads.store_current_scores(spark, folder)
+    assert chosen == [3]  # the last delivered lines of two teams, of which one comes twice
+    assert read_merged(spark, path).count() == 2 * len(A.YEARS)
+
+
 def test_withdrawal_restores_values_of_whole_lines(spark, folder, monkeypatch):
     path = loads.store_current_scores(spark, folder)
     late = deliveries.late_delivery_files(spark, folder)
